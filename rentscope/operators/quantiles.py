@@ -120,14 +120,18 @@ def exact_quantiles(
     Pass 1 is one aggregate: count, min, max and a ``percentile_approx`` sketch
     at ``p -/+ 1/accuracy``, whose rank error is at most ``n / accuracy``, so
     the values strictly between the two sketch answers number at most
-    ``4 n / accuracy``. Pass 2 counts the values under, at and between those
+    ``10 n / accuracy``; groups of at most ``collect_limit`` values use their
+    whole range. Pass 2 counts the values under, at and between those
     bounds and, where that window is small, collects it. Ranks still open
-    (groups above ``collect_limit * accuracy / 4`` values) go to
+    (groups above ``collect_limit * accuracy / 10`` values) go to
     :func:`order_statistics`.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    eps = 1.0 / accuracy
+    # The sketch's rank error is at most n / accuracy; a margin of 4 n / accuracy
+    # also covers rank rounding once n >= accuracy / 3 (smaller groups are
+    # collected whole below).
+    eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
     values = (
@@ -148,11 +152,14 @@ def exact_quantiles(
             pos = F.lit(float(p)) * (F.col("n") - 1)
             for r in (F.floor(pos), F.ceil(pos)):
                 targets.append(F.struct(r.cast("bigint").alias("rank"), F.col("_qs")[i].alias("lo"), F.col("_qs")[len(probs) + i].alias("hi")))
+        whole = F.col("n") <= F.lit(collect_limit)
         windows = stats.select(
             *by, "n", "vmin", "vmax", F.explode(F.array_distinct(F.array(*targets))).alias("t")
         ).select(
-            *by, "n", "vmin", "vmax", "t.rank", "t.lo", "t.hi",
-            ((F.lit(4.0 * eps) * F.col("n")) <= F.lit(float(collect_limit))).alias("small"),
+            *by, "n", "vmin", "vmax", "t.rank",
+            F.when(whole, F.col("vmin")).otherwise(F.col("t.lo")).alias("lo"),
+            F.when(whole, F.col("vmax")).otherwise(F.col("t.hi")).alias("hi"),
+            ((F.lit(2.5 * eps) * F.col("n")) <= F.lit(float(collect_limit))).alias("small"),
         )
         v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
         inside = (v > lo) & (v < hi)
