@@ -18,15 +18,26 @@ from pyspark.sql import functions as F
 from rentscope.session import shared_dir
 
 _PID_SHIFT = 33
+# Tables up to this many rows are numbered by one ordered window (size checked first).
+SMALL_TABLE_ROWS = 100_000
 
 
-def with_dense_ids(df: DataFrame, id_col: str, order_by: Sequence[Column | str] | None = None) -> DataFrame:
+def with_dense_ids(
+    df: DataFrame, id_col: str, order_by: Sequence[Column | str] | None = None, small_rows: int = SMALL_TABLE_ROWS
+) -> DataFrame:
     """Number rows ``1..n`` without gaps, in ``order_by`` order when given.
 
-    The numbering is materialised with ``checkpoint()`` in the shared
+    A table whose row count is at most ``small_rows`` (a dimension, say) is
+    numbered by ``row_number`` over one ordered window: its size is checked,
+    so the single task is bounded. Larger tables use per-partition offsets;
+    that numbering is materialised with ``checkpoint()`` in the shared
     checkpoint folder, so a lost executor cannot renumber rows between the two
-    passes.
+    passes. Without ``order_by`` the small path orders by every column, so
+    reruns on the same input give the same ids.
     """
+    if df.count() <= small_rows:
+        order = list(order_by) if order_by else [F.col(c).asc_nulls_first() for c in df.columns]
+        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     shared_dir(df.sparkSession)
     if order_by:
         df = df.orderBy(*order_by)

@@ -8,6 +8,7 @@ responses and reaches the annual rows by an equi-join on the year.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -82,7 +83,12 @@ def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
-    """Dimensions, fact and mart from the refresh rows (ids assigned, nothing written)."""
+    """Dimensions, fact and mart from the refresh rows (ids assigned, nothing written).
+
+    The rows feed three tables, so they are persisted once instead of parsing
+    the landed bodies three times.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     dim_city = W.conform_city(W.city_dimension(rows))
     dim_time = W.time_dimension(rows)
     dim_type = W.property_type_dimension(spark)
@@ -120,9 +126,12 @@ def refresh(spark: SparkSession, data_dir: str, location: str) -> str:
     places sharing a name and province code, or two observations for one
     place, unit and year. Returns the new snapshot id.
     """
-    tables = build_star(spark, star_rows(spark, data_dir))
-    C.assert_no_violations(star_checks(tables))
-    return W.write_snapshot(spark, location, tables)
+    tables = W.materialize(build_star(spark, star_rows(spark, data_dir)))
+    try:
+        C.assert_no_violations(star_checks(tables))
+        return W.write_snapshot(spark, location, tables)
+    finally:
+        W.release(tables)
 
 
 def returned_rows(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ quarantines rows that would break the warehouse rules instead of failing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -195,7 +196,10 @@ def screened_rows(s: DataFrame) -> DataFrame:
 
 def accepted_fact_rows(s: DataFrame) -> DataFrame:
     """Accepted survey rows in fact form (decimal rent and vacancy, type_name)."""
-    ok = screened_rows(s).where(F.col("reject_reason").isNull())
+    return fact_form(screened_rows(s).where(F.col("reject_reason").isNull()))
+
+
+def fact_form(ok: DataFrame) -> DataFrame:
     return ok.select(
         *W.CITY_ATTRS, "year", "month", F.col("property_type").alias("type_name"),
         F.col("avg_rent_cad").cast(DecimalType(10, 2)).alias("avg_rent_cad"),
@@ -209,9 +213,9 @@ LOAD_COLUMNS = ["city_name", "province_code", "year", "month", "type_name", "avg
 
 def survey_star_tables(spark: SparkSession, s: DataFrame, geographies: DataFrame) -> dict[str, DataFrame]:
     """Dimensions, fact and quarantine of one survey load (nothing written)."""
-    screened = screened_rows(s)
+    screened = screened_rows(s).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = screened.where(F.col("reject_reason").isNotNull())
-    accepted = accepted_fact_rows(s)
+    accepted = fact_form(screened.where(F.col("reject_reason").isNull()))
     dim_city = W.conform_city(city_dimension_of(accepted, geographies))
     dim_time = W.time_dimension(accepted)
     dim_type = W.property_type_dimension(spark)
@@ -239,11 +243,14 @@ def survey_star_tables(spark: SparkSession, s: DataFrame, geographies: DataFrame
 
 def load_survey(spark: SparkSession, data_dir: str, location: str) -> str:
     """Load the survey into a new star snapshot, quarantining broken rows; returns its id."""
-    tables = survey_star_tables(spark, survey(spark, data_dir), read_table(spark, data_dir, "geographies"))
-    checks = W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
-    checks += W.fact_checks(tables["fact_rent"], tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
-    C.assert_no_violations(C.violations_of(checks))
-    return W.write_snapshot(spark, location, tables)
+    tables = W.materialize(survey_star_tables(spark, survey(spark, data_dir), read_table(spark, data_dir, "geographies")))
+    try:
+        checks = W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
+        checks += W.fact_checks(tables["fact_rent"], tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
+        C.assert_no_violations(C.violations_of(checks))
+        return W.write_snapshot(spark, location, tables)
+    finally:
+        W.release(tables)
 
 
 def monthly_survey_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ rejected run leaves the previous tables current.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -171,6 +172,20 @@ def fact_checks(fact: DataFrame, dim_city: DataFrame, dim_time: DataFrame, dim_t
     ]
 
 
+def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Persist each built table once so checks and the write reuse it."""
+    out = {}
+    for name, df in tables.items():
+        out[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out[name].count()
+    return out
+
+
+def release(tables: dict[str, DataFrame]) -> None:
+    for df in tables.values():
+        df.unpersist()
+
+
 def write_snapshot(spark: SparkSession, location: str, tables: dict[str, DataFrame]) -> str:
     """Write every table under a new snapshot, then make it current; returns its id."""
     run_id = new_run_id()
