@@ -38,7 +38,8 @@ METADATA_BODY = ArrayType(
     )
 )
 
-NA = F.lit("N/A")
+def _na() -> F.Column:
+    return F.lit("N/A")
 
 
 def usable_cubes(metadata: DataFrame) -> DataFrame:
@@ -57,10 +58,10 @@ def cube_summary(metadata: DataFrame) -> DataFrame:
     dims = cubes.select(
         "request_id",
         "product_id",
-        F.coalesce(F.col("obj.cubeTitleEn"), NA).alias("cube_title_en"),
-        F.coalesce(F.col("obj.cubeTitleFr"), NA).alias("cube_title_fr"),
-        F.coalesce(F.col("obj.cubeStartDate"), NA).alias("cube_start_date"),
-        F.coalesce(F.col("obj.cubeEndDate"), NA).alias("cube_end_date"),
+        F.coalesce(F.col("obj.cubeTitleEn"), _na()).alias("cube_title_en"),
+        F.coalesce(F.col("obj.cubeTitleFr"), _na()).alias("cube_title_fr"),
+        F.coalesce(F.col("obj.cubeStartDate"), _na()).alias("cube_start_date"),
+        F.coalesce(F.col("obj.cubeEndDate"), _na()).alias("cube_end_date"),
         F.col("obj.frequencyCode").alias("frequency_code"),
         F.size(F.col("obj.dimension")).alias("dimension_count"),
         F.posexplode(F.col("obj.dimension")).alias("pos", "d"),
@@ -69,7 +70,7 @@ def cube_summary(metadata: DataFrame) -> DataFrame:
         "request_id", "product_id", "cube_title_en", "cube_title_fr", "cube_start_date", "cube_end_date",
         "frequency_code", "dimension_count",
         (F.col("pos") + 1).alias("dimension_position"),
-        F.coalesce(F.col("d.dimensionNameEn"), NA).alias("dimension_name"),
+        F.coalesce(F.col("d.dimensionNameEn"), _na()).alias("dimension_name"),
         F.coalesce(F.size(F.col("d.member")), F.lit(0)).alias("member_count"),
     ).withColumn("member_count", F.when(F.col("member_count") < 0, 0).otherwise(F.col("member_count")))
 
@@ -83,7 +84,7 @@ def cube_members(metadata: DataFrame) -> DataFrame:
         "request_id",
         "product_id",
         (F.col("dpos") + 1).alias("dimension_position"),
-        F.coalesce(F.col("d.dimensionNameEn"), NA).alias("dimension_name"),
+        F.coalesce(F.col("d.dimensionNameEn"), _na()).alias("dimension_name"),
         F.posexplode(F.col("d.member")).alias("mpos", "m"),
     )
     return mem.select(
