@@ -249,3 +249,64 @@ def metric_histogram(units_df: DataFrame, by: Sequence[str], value: str, bins: i
 def time_on_page_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-bin histogram of time on page per experiment and arm, with the group mean."""
     return metric_histogram(units(spark, data_dir), ["experiment_id", "arm"], "time_on_page")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of these jobs return; the tests compare each job with it.
+
+_UNITS_SQL = """
+WITH u AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY exposure_id) AS rn FROM ab_exposures WHERE arm IN ('A', 'B')
+  ) WHERE rn = 1
+)
+"""
+
+ARM_CONVERSION_SUMMARY_SQL = _UNITS_SQL + """
+SELECT experiment_id, arm, count(converted) AS users, count(*) FILTER (WHERE converted = 1) AS conversions,
+       count(*) FILTER (WHERE converted = 1) / NULLIF(count(converted), 0) AS conversion_rate
+FROM u GROUP BY 1, 2
+"""
+
+ARM_METRIC_SUMMARY_SQL = _UNITS_SQL + """
+SELECT experiment_id, arm, count(t) AS n, avg(t) AS mean, stddev_samp(t) AS std, median(t) AS median
+FROM (SELECT experiment_id, arm, CASE WHEN isnan(time_on_page) THEN NULL ELSE time_on_page END AS t FROM u)
+WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+CONVERSION_CONTINGENCY_SQL = _UNITS_SQL + """
+, c AS (
+  SELECT experiment_id,
+         count(*) FILTER (WHERE arm = 'A' AND converted = 1) AS a_converted,
+         count(*) FILTER (WHERE arm = 'A' AND converted = 0) AS a_not,
+         count(*) FILTER (WHERE arm = 'B' AND converted = 1) AS b_converted,
+         count(*) FILTER (WHERE arm = 'B' AND converted = 0) AS b_not
+  FROM u GROUP BY 1
+)
+SELECT *,
+  (a_converted + a_not) * (a_converted + b_converted) / NULLIF(a_converted + a_not + b_converted + b_not, 0) AS exp_a_converted,
+  (a_converted + a_not) * (a_not + b_not) / NULLIF(a_converted + a_not + b_converted + b_not, 0) AS exp_a_not,
+  (b_converted + b_not) * (a_converted + b_converted) / NULLIF(a_converted + a_not + b_converted + b_not, 0) AS exp_b_converted,
+  (b_converted + b_not) * (a_not + b_not) / NULLIF(a_converted + a_not + b_converted + b_not, 0) AS exp_b_not
+FROM c
+"""
+
+EXPOSURE_QUALITY_REPORT_SQL = """
+WITH e AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY exposure_id) AS rn FROM ab_exposures) WHERE rn = 1
+), r AS (SELECT experiment_id, count(*) AS rows FROM ab_exposures GROUP BY 1),
+b AS (
+  SELECT experiment_id, count(*) AS users_in_both_arms FROM (
+    SELECT experiment_id, user_id FROM e WHERE arm IN ('A', 'B') GROUP BY 1, 2 HAVING count(DISTINCT arm) = 2
+  ) GROUP BY 1
+)
+SELECT e.experiment_id, r.rows, count(*) AS exposures, r.rows - count(*) AS resent_rows,
+       count(*) FILTER (WHERE arm IS NULL) AS null_arm,
+       count(*) FILTER (WHERE arm IS NOT NULL AND arm NOT IN ('A', 'B')) AS other_arm,
+       count(*) FILTER (WHERE converted IS NULL) AS null_converted,
+       count(*) FILTER (WHERE time_on_page IS NULL OR isnan(time_on_page)) AS missing_metric,
+       count(*) FILTER (WHERE received_at > logged_at + INTERVAL 1 HOUR) AS late,
+       coalesce(max(b.users_in_both_arms), 0) AS users_in_both_arms
+FROM e JOIN r USING (experiment_id) LEFT JOIN b USING (experiment_id)
+GROUP BY e.experiment_id, r.rows
+"""

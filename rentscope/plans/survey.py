@@ -341,3 +341,63 @@ def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         C.check_duplicates(f, "fact_rent"),
     ]
     return C.violations_of(reports)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of these jobs return; the tests compare each job with it.
+
+SURVEY_COVERAGE_SQL = """
+SELECT count(*) AS row_count, count(DISTINCT city_name) AS distinct_cities,
+       count(DISTINCT province_code) AS distinct_provinces, count(DISTINCT property_type) AS distinct_property_types,
+       min(year) AS min_year, max(year) AS max_year, min(month) AS min_month, max(month) AS max_month
+FROM rent_survey
+"""
+
+SURVEY_VALUE_COUNTS_SQL = """
+SELECT 'property_type' AS column_name, property_type AS value, count(*) AS rows FROM rent_survey WHERE property_type IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'province_code', province_code, count(*) FROM rent_survey WHERE province_code IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'data_source', data_source, count(*) FROM rent_survey WHERE data_source IS NOT NULL GROUP BY 2
+"""
+
+DISTINCT_PLACE_KEYS_SQL = "SELECT DISTINCT city_name, province, province_code FROM rent_survey"
+
+UNMATCHED_LOOKUP_KEYS_SQL = """
+SELECT s.city_name, s.province_code, count(*) AS survey_rows
+FROM rent_survey s
+WHERE NOT EXISTS (SELECT 1 FROM geographies g WHERE g.city_name = s.city_name AND g.province_code = s.province_code)
+GROUP BY 1, 2
+"""
+
+PROVINCE_VACANCY_SERIES_SQL = """
+SELECT make_date(year, month, 1) AS period, province_code,
+       avg(CASE WHEN isnan(vacancy_rate) THEN NULL ELSE vacancy_rate END) AS mean_vacancy, count(*) AS rows
+FROM rent_survey
+WHERE property_type = '2-Bedroom' AND province_code IN ('WV', 'NM', 'AS') AND month BETWEEN 1 AND 12
+GROUP BY 1, 2
+"""
+
+CITY_RANK_BY_MEAN_RENT_SQL = """
+WITH m AS (
+  SELECT city_name, avg(CASE WHEN isnan(avg_rent_cad) THEN NULL ELSE avg_rent_cad END) AS mean_rent
+  FROM rent_survey GROUP BY 1
+)
+SELECT city_name, mean_rent, CAST(dense_rank() OVER (ORDER BY mean_rent DESC NULLS LAST) AS INTEGER) AS rank FROM m
+"""
+
+SURVEY_DESCRIBE_SQL = """
+WITH v AS (
+  SELECT 'population' AS column_name, CAST(population AS DOUBLE) AS x FROM rent_survey
+  UNION ALL SELECT 'latitude', latitude FROM rent_survey
+  UNION ALL SELECT 'longitude', longitude FROM rent_survey
+  UNION ALL SELECT 'year', CAST(year AS DOUBLE) FROM rent_survey
+  UNION ALL SELECT 'month', CAST(month AS DOUBLE) FROM rent_survey
+  UNION ALL SELECT 'avg_rent_cad', avg_rent_cad FROM rent_survey
+  UNION ALL SELECT 'vacancy_rate', vacancy_rate FROM rent_survey
+)
+SELECT column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM v WHERE x IS NOT NULL AND NOT isnan(x)
+GROUP BY 1
+"""
