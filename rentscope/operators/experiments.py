@@ -69,12 +69,12 @@ def conversion_rate() -> Column:
 
 
 def contingency(wide: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Observed and expected 2x2 counts (arms by converted 1/0)."""
+    """Adds observed and expected 2x2 counts (arms by converted 1/0) to the wide rows."""
     a1 = F.coalesce(F.col("conversions_a"), F.lit(0)).cast("bigint")
     b1 = F.coalesce(F.col("conversions_b"), F.lit(0)).cast("bigint")
     a0 = (F.coalesce(F.col("users_a"), F.lit(0)) - a1).cast("bigint")
     b0 = (F.coalesce(F.col("users_b"), F.lit(0)) - b1).cast("bigint")
-    t = wide.select(*by, a1.alias("a_converted"), a0.alias("a_not"), b1.alias("b_converted"), b0.alias("b_not"))
+    t = wide.select("*", a1.alias("a_converted"), a0.alias("a_not"), b1.alias("b_converted"), b0.alias("b_not"))
     n = (F.col("a_converted") + F.col("a_not") + F.col("b_converted") + F.col("b_not")).cast("double")
     ra = F.col("a_converted") + F.col("a_not")
     rb = F.col("b_converted") + F.col("b_not")
@@ -99,7 +99,7 @@ def chi_square(table: DataFrame, by: Sequence[str], alpha: float = 0.05) -> Data
         dev = F.greatest(F.abs(F.col(o) - F.col(e)) - F.lit(0.5), F.lit(0.0))
         stat = stat + F.try_divide(dev * dev, F.col(e))
     chi2 = F.when(ok, stat)
-    out = table.select(*by, chi2.alias("chi2"), F.lit(1).alias("dof"))
+    out = table.select("*", chi2.alias("chi2"), F.lit(1).alias("dof"))
     out = out.withColumn("p_value", D.chi2_sf_1df(F.col("chi2")))
     return out.withColumn("reject", F.col("p_value") < alpha)
 
@@ -118,7 +118,7 @@ def t_test(wide: DataFrame, by: Sequence[str], alpha: float = 0.05) -> DataFrame
     sp = pooled_sd()
     valid = F.col("n_a").isNotNull() & F.col("n_b").isNotNull() & (df_ >= 1) & (sp > 0)
     t = F.when(valid, (F.col("mean_a") - F.col("mean_b")) / (sp * F.sqrt(F.lit(1.0) / na + F.lit(1.0) / nb)))
-    out = wide.select(*by, t.alias("t"), F.when(F.col("n_a").isNotNull() & F.col("n_b").isNotNull(), df_).alias("df"))
+    out = wide.select("*", t.alias("t"), F.when(F.col("n_a").isNotNull() & F.col("n_b").isNotNull(), df_).alias("df"))
     out = out.withColumn("p_value", F.when(F.col("t").isNotNull(), D.t_two_sided_p(F.col("t"), F.col("df"))))
     return out.withColumn("reject", F.col("p_value") < alpha)
 
@@ -219,9 +219,10 @@ def readout(wide: DataFrame, by: Sequence[str], alpha: float = 0.05) -> DataFram
     Ship only when both metrics improve significantly and the conversion
     interval lies above zero.
     """
-    chi = chi_square(contingency(wide, by), by, alpha).select(*by, F.col("p_value").alias("p_conv"))
-    tt = t_test(wide, by, alpha).select(*by, F.col("p_value").alias("p_time"))
-    both = wide.join(chi, by).join(tt, by)
+    # One lineage: every statistic is a column added to the same wide rows, so
+    # the exposure log is scanned and de-duplicated once.
+    both = chi_square(contingency(wide, by), by, alpha).withColumnRenamed("p_value", "p_conv").drop("reject", "t")
+    both = t_test(both, by, alpha).withColumnRenamed("p_value", "p_time")
     c_lift, c_lo, c_hi, c_rel = conversion_lift()
     m_lift, m_lo, m_hi, m_rel = mean_lift()
     h = cohens_h()

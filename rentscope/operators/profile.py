@@ -49,14 +49,13 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     A column with no values reports count 0 and NULL elsewhere.
     """
     vals = long_values(df, cols)
-    moments = vals.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
-        F.min("_v").alias("min"), F.max("_v").alias("max"),
-    )
-    qs = exact_quantiles(vals, ["column_name"], "_v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
+    qs = exact_quantiles(
+        vals, ["column_name"], "_v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
+        extra={"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max},
+    ).withColumnRenamed("n", "count")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
     return (
-        names.join(moments, "column_name", "left").join(qs, "column_name", "left")
+        names.join(qs, "column_name", "left")
         .orderBy("__pos")
         .select(
             "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std",

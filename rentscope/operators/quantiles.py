@@ -109,9 +109,13 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = 10000,
     collect_limit: int = 4096,
+    extra: dict | None = None,
 ) -> DataFrame:
     """Per group: ``n`` and exact quantiles with linear interpolation.
 
+    ``extra`` maps output names to aggregate functions (``F.avg`` say) applied
+    to the same values in the first pass, so moments need no second scan.
+
     Quantile ``p`` is at 0-based position ``p * (n - 1)`` between order
     statistics (the pandas and numpy default). NULL and NaN are skipped.
     Returns one row per group with at least one value: group columns, ``n``
@@ -145,6 +149,7 @@ def exact_quantiles(
             F.min("_v").alias("vmin"),
             F.max("_v").alias("vmax"),
             F.percentile_approx("_v", lows + highs, accuracy).alias("_qs"),
+            *[fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()],
         ).persist(StorageLevel.MEMORY_AND_DISK)
         n_groups = stats.count()
         targets = []
@@ -209,7 +214,8 @@ def exact_quantiles(
         v_lo = F.element_at("_m", F.floor(pos).cast("bigint"))
         v_hi = F.element_at("_m", F.ceil(pos).cast("bigint"))
         cols.append((v_lo + (pos - F.floor(pos)) * (v_hi - v_lo)).alias(name))
-    return stats.select(*by, "n").join(found_map, by).select(*by, "n", *cols)
+    extras = list(extra or {})
+    return stats.select(*by, "n", *extras).join(found_map, by).select(*by, "n", *extras, *cols)
 
 
 def approx_quantiles(

@@ -50,19 +50,26 @@ def arm_conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def arm_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment and arm: count, mean, sample deviation and exact median of time on page."""
     u = units(spark, data_dir)
-    med = exact_quantiles(u, ["experiment_id", "arm"], "time_on_page", [0.5], ["median"]).drop("n")
-    s = arm_stats(spark, data_dir).where(F.col("n").isNotNull())
-    return s.join(med, ["experiment_id", "arm"]).select("experiment_id", "arm", "n", "mean", "std", "median")
+    # Moments ride along in the quantile operator's first pass: one scan, one de-duplication.
+    out = exact_quantiles(
+        u, ["experiment_id", "arm"], "time_on_page", [0.5], ["median"],
+        extra={"mean": F.avg, "std": F.stddev_samp},
+    )
+    return out.select("experiment_id", "arm", "n", "mean", "std", "median")
+
+
+CONTINGENCY_COLUMNS = ["a_converted", "a_not", "b_converted", "b_not", "exp_a_converted", "exp_a_not", "exp_b_converted", "exp_b_not"]
 
 
 def conversion_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: observed and expected counts of arm by converted."""
-    return X.contingency(wide_stats(spark, data_dir), EXP)
+    return X.contingency(wide_stats(spark, data_dir), EXP).select(*EXP, *CONTINGENCY_COLUMNS)
 
 
 def conversion_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: chi-square of conversion against arm with Yates' correction."""
-    return X.chi_square(conversion_contingency(spark, data_dir), EXP, ALPHA)
+    table = X.contingency(wide_stats(spark, data_dir), EXP)
+    return X.chi_square(table, EXP, ALPHA).select(*EXP, "chi2", "dof", "p_value", "reject")
 
 
 def _with_metric(wide: DataFrame) -> DataFrame:
@@ -71,7 +78,7 @@ def _with_metric(wide: DataFrame) -> DataFrame:
 
 def metric_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: two-sided pooled-variance t-test of time on page (A minus B)."""
-    return X.t_test(_with_metric(wide_stats(spark, data_dir)), EXP, ALPHA)
+    return X.t_test(_with_metric(wide_stats(spark, data_dir)), EXP, ALPHA).select(*EXP, "t", "df", "p_value", "reject")
 
 
 def conversion_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
