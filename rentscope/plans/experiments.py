@@ -258,7 +258,7 @@ def time_on_page_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_histogram(units(spark, data_dir), ["experiment_id", "arm"], "time_on_page")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what some of these jobs return; the tests compare each job with it.
 
 _UNITS_SQL = """

@@ -343,7 +343,7 @@ def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.violations_of(reports)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what some of these jobs return; the tests compare each job with it.
 
 SURVEY_COVERAGE_SQL = """

@@ -43,7 +43,7 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, name, job, sql):
     path = os.path.join(data_root, folder)
     got = job(spark, path)
     cols, expected = _duck(path, sql)
