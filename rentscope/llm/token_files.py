@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,34 +19,52 @@ from rentscope.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces whose ids a worker remembers.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of frequent pieces.
+    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of its words.
 
     Such a tokenizer always starts a new word at a space that a visible
     character follows, so the ids of a text are those of its pieces, cut there,
-    one after the other. Every piece is encoded by the tokenizer itself.
+    one after the other. New pieces go through the tokenizer together, kept
+    apart by one of its special tokens. A text with other uses of the space, or
+    with that special token, is encoded as a whole.
     """
 
-    cut = re.compile(r"(?= \S)")
-
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.mark_id, mark = next((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        self.mark = mark.content
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self.cut.split(text) for text in texts]
-        unknown = list({piece for some in pieces for piece in some if piece not in self.known})
-        if len(self.known) + len(unknown) > CACHED_PIECES:
+        pieces = [text.split(" ") for text in texts]
+        for some in pieces:
+            some[0] = " " + some[0]  # no other piece holds a space, so this marks a text's first one
+        ids = {piece: self.known.get(piece) for piece in set().union(*pieces)}
+        new = [piece for piece, found in ids.items() if found is None and piece and not piece[:1].isspace() | (self.mark in piece)]
+        new += [piece for piece, found in ids.items() if found is None and piece[:1] == " " and self.mark not in piece]
+        for start in range(0, len(new), 4096):
+            some = new[start : start + 4096]
+            ids.update(zip(some, self._apart([piece[1:] if piece[0] == " " else " " + piece for piece in some])))
+        if len(self.known) + len(new) > CACHED_PIECES:
             self.known = {}
-            unknown = list({piece for some in pieces for piece in some})
-        for start in range(0, len(unknown), 4096):
-            some = unknown[start : start + 4096]
-            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(encoding.ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, some)), np.int32) for some in pieces]
+        self.known.update((piece, ids[piece]) for piece in new)
+        return [self._joined(text, [ids[piece] for piece in some]) for text, some in zip(texts, pieces)]
+
+    def _apart(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, as bytes."""
+        ids = self._whole(self.mark.join(pieces))
+        cuts = np.flatnonzero(ids == self.mark_id) * 4
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])]
+
+    def _joined(self, text: str, ids: list[bytes | None]) -> np.ndarray:
+        return self._whole(text) if None in ids else np.frombuffer(b"".join(ids), np.int32)
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
 
 @lru_cache(maxsize=2)
