@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,41 +19,48 @@ from rentscope.llm.tables import scratch_path, small_batches
 from rentscope.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces whose ids a worker remembers.
-CACHED_PIECES = 300_000
+#: Pieces after which a worker starts to forget those it has not met since the last time.
+CACHED_PIECES = 200_000
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of its words.
 
-    Such a tokenizer always starts a new word at a space that a visible
-    character follows, so the ids of a text are those of its pieces, cut there,
-    one after the other. New pieces go through the tokenizer together, kept
+    Such a tokenizer always starts a new word at a space or line feed that a
+    visible character follows, so the ids of a text are those of its pieces, cut
+    there, one after the other. New pieces go through the tokenizer together, kept
     apart by one of its special tokens. A text with other uses of the space, or
     with that special token, is encoded as a whole.
     """
 
+    line_start = re.compile(r"\n(?=\S)")
+
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.mark_id, mark = next((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
         self.mark = mark.content
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [text.split(" ") for text in texts]
+        pieces = [self.line_start.sub(" \n", text).split(" ") for text in texts]
         for some in pieces:
             some[0] = " " + some[0]  # no other piece holds a space, so this marks a text's first one
-        ids = {piece: self.known.get(piece) for piece in set().union(*pieces)}
-        new = [piece for piece, found in ids.items() if found is None and piece and not piece[:1].isspace() | (self.mark in piece)]
-        new += [piece for piece, found in ids.items() if found is None and piece[:1] == " " and self.mark not in piece]
+        ids = {piece: self.recent.get(piece) or self.older.get(piece) for piece in set().union(*pieces)}
+        new = [piece for piece, found in ids.items() if found is None and self._stands_alone(piece)]
         for start in range(0, len(new), 4096):
             some = new[start : start + 4096]
-            ids.update(zip(some, self._apart([piece[1:] if piece[0] == " " else " " + piece for piece in some])))
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {}
-        self.known.update((piece, ids[piece]) for piece in new)
+            ids.update(zip(some, self._apart([piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece for piece in some])))
+        self.recent.update((piece, found) for piece, found in ids.items() if found)
+        if len(self.recent) > CACHED_PIECES:
+            self.recent, self.older = {}, self.recent
         return [self._joined(text, [ids[piece] for piece in some]) for text, some in zip(texts, pieces)]
 
+    def _stands_alone(self, piece: str) -> bool:
+        """Whether a piece was cut where the tokenizer starts a word, and holds no special token."""
+        visible = piece[:1] == " " or piece[piece[:1] == "\n" :][:1].strip()
+        return bool(visible) and self.mark not in piece
+
     def _apart(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as bytes."""
         ids = self._whole(self.mark.join(pieces))
