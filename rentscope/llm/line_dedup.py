@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rentscope.llm.tables import written
 from rentscope.session import read_table
@@ -92,7 +93,7 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
     return by_doc.select("doc_id", F.size("dropped").cast("bigint").alias("n_dropped"), bitmap("n_lines", "dropped").alias("keep"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def kept_lines(text: pd.Series, keep: pd.Series) -> pd.Series:
     """A text without the lines that its bitmap leaves out; without a bitmap it stays whole."""
 
