@@ -76,8 +76,8 @@ def contingency(wide: DataFrame, by: Sequence[str]) -> DataFrame:
     b0 = (F.coalesce(F.col("users_b"), F.lit(0)) - b1).cast("bigint")
     t = wide.select("*", a1.alias("a_converted"), a0.alias("a_not"), b1.alias("b_converted"), b0.alias("b_not"))
     n = (F.col("a_converted") + F.col("a_not") + F.col("b_converted") + F.col("b_not")).cast("double")
-    ra = F.col("a_converted") + F.col("a_not")
-    rb = F.col("b_converted") + F.col("b_not")
+    ra = (F.col("a_converted") + F.col("a_not")).cast("double")  # products of counts would overflow
+    rb = (F.col("b_converted") + F.col("b_not")).cast("double")
     c1 = F.col("a_converted") + F.col("b_converted")
     c0 = F.col("a_not") + F.col("b_not")
     return t.select(
@@ -136,8 +136,8 @@ def cohens_d() -> Column:
 
 
 def wilson(rate: Column, n: Column, z: float = D.Z_975) -> tuple[Column, Column]:
-    """Wilson score interval of a proportion."""
-    nn = n.cast("double")
+    """Wilson score interval of a proportion; NULL without observations."""
+    nn = F.nullif(n.cast("double"), F.lit(0.0))
     z2 = F.lit(z * z)
     centre = rate + z2 / (F.lit(2.0) * nn)
     half = F.lit(z) * F.sqrt(rate * (F.lit(1.0) - rate) / nn + z2 / (F.lit(4.0) * nn * nn))
@@ -147,7 +147,7 @@ def wilson(rate: Column, n: Column, z: float = D.Z_975) -> tuple[Column, Column]
 
 def conversion_lift() -> tuple[Column, Column, Column, Column]:
     """Absolute lift B - A with the unpooled Wald half-width, and relative lift."""
-    na, nb = F.col("users_a").cast("double"), F.col("users_b").cast("double")
+    na, nb = (F.nullif(F.col(c).cast("double"), F.lit(0.0)) for c in ("users_a", "users_b"))
     pa = F.try_divide(F.col("conversions_a").cast("double"), na)
     pb = F.try_divide(F.col("conversions_b").cast("double"), nb)
     lift = pb - pa
@@ -158,7 +158,7 @@ def conversion_lift() -> tuple[Column, Column, Column, Column]:
 
 def mean_lift() -> tuple[Column, Column, Column, Column]:
     """Mean difference B - A with the unpooled normal half-width, and relative lift."""
-    na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    na, nb = (F.nullif(F.col(c).cast("double"), F.lit(0.0)) for c in ("n_a", "n_b"))
     sa = F.coalesce(F.col("std_a"), F.lit(0.0))
     sb = F.coalesce(F.col("std_b"), F.lit(0.0))
     diff = F.col("mean_b") - F.col("mean_a")

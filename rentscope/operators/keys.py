@@ -1,71 +1,36 @@
-"""Dense surrogate keys and dense ranks without a single-partition window.
-
-``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are (optionally) range-sorted, tagged with
-``monotonically_increasing_id`` (partition index in the upper bits), and made
-stable with a reliable checkpoint; per-partition row counts, a table with one
-row per partition, then give each partition its offset. This is the DataFrame
-form of ``zipWithIndex``.
-"""
+"""Surrogate keys and ranks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.session import shared_dir
-
-_PID_SHIFT = 33
-# Tables up to this many rows are numbered by one ordered window (size checked first).
-SMALL_TABLE_ROWS = 100_000
+#: Buckets into which keys are hashed; also the size of the table of offsets.
+KEY_BUCKETS = 1024
 
 
-def with_dense_ids(
-    df: DataFrame, id_col: str, order_by: Sequence[Column | str] | None = None, small_rows: int = SMALL_TABLE_ROWS
-) -> DataFrame:
-    """Number rows ``1..n`` without gaps, in ``order_by`` order when given.
+def with_dense_ids(df: DataFrame, id_col: str, key: Sequence[str] | None = None) -> DataFrame:
+    """Number rows ``1..n`` without gaps; equal inputs get equal ids, however they are partitioned.
 
-    A table whose row count is at most ``small_rows`` (a dimension, say) is
-    numbered by ``row_number`` over one ordered window: its size is checked,
-    so the single task is bounded. Larger tables use per-partition offsets;
-    that numbering is materialised with ``checkpoint()`` in the shared
-    checkpoint folder, so a lost executor cannot renumber rows between the two
-    passes. Without ``order_by`` the small path orders by every column, so
-    reruns on the same input give the same ids.
+    Rows are hashed by ``key`` (by default all columns) into a fixed number of
+    buckets and numbered in key order within each; every bucket starts after the
+    rows of those before it. ``key`` must be unique for ids to be repeatable.
     """
-    if df.count() <= small_rows:
-        order = list(order_by) if order_by else [F.col(c).asc_nulls_first() for c in df.columns]
-        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    shared_dir(df.sparkSession)
-    if order_by:
-        df = df.orderBy(*order_by)
-    tagged = df.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    pid = F.shiftright(F.col("__mid"), _PID_SHIFT)
-    counts = tagged.groupBy(pid.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: the cumulative window is over a partition-sized table.
-    offsets = counts.select(
-        "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, subset=["__off"])
-    local = F.col("__mid") - F.shiftleft(F.col("__pid"), _PID_SHIFT)
-    return (
-        tagged.withColumn("__pid", pid)
-        .join(F.broadcast(offsets), "__pid")
-        .withColumn(id_col, (F.col("__off") + local + F.lit(1)).cast("bigint"))
-        .drop("__mid", "__pid", "__off")
-    )
+    key = list(key or df.columns)
+    rows = df.withColumn("__bucket", F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
+    counts = rows.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__bucket", (F.sum("__n").over(Window.orderBy("__bucket")) - F.col("__n")).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(*(F.col(c).asc_nulls_first() for c in key)))
+    numbered = rows.withColumn("__within", within).join(F.broadcast(offsets), "__bucket")
+    return numbered.withColumn(id_col, (F.col("__before") + F.col("__within")).cast("bigint")).drop("__bucket", "__n", "__before", "__within")
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:
-    """Dense rank of ``value``, 1 for the largest, NULL values ranked last.
+    """Dense rank of ``value``, 1 for the largest, NULL values last.
 
-    Distinct values are numbered with :func:`with_dense_ids` and joined back on
-    the value, so the work is a shuffle on the value, not one global window.
+    Meant for summaries with one row per place or month: one ordered window
+    ranks them, and the values are computed once.
     """
-    distinct_vals = df.select(value).distinct()
-    ranked = with_dense_ids(
-        distinct_vals, rank_col, order_by=[F.col(value).desc_nulls_last()]
-    ).withColumn(rank_col, F.col(rank_col).cast("int"))
-    return df.join(ranked, df[value].eqNullSafe(ranked[value]), "left").drop(ranked[value])
+    return df.withColumn(rank_col, F.dense_rank().over(Window.orderBy(F.col(value).desc_nulls_last())))

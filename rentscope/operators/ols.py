@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from rentscope.functions import distributions as D
-from rentscope.operators.joins import broadcast_if_small
 
-FIT_FIELDS = ["n_obs", "k", "df_resid", "sse", "sst", "condition_number"]
 
 
 def _pairs(names: Sequence[str]) -> list[tuple[int, int]]:
@@ -125,7 +123,7 @@ def fit_ols(
 
 def coefficient_table(fit: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
     """Add t, two-sided p and the t-based interval to :func:`fit_ols` rows."""
-    out = fit.withColumn("t_value", F.col("estimate") / F.col("std_error"))
+    out = fit.withColumn("t_value", F.try_divide("estimate", "std_error"))
     out = out.withColumn("p_value", D.t_two_sided_p(F.col("t_value"), F.col("df_resid")))
     out = D.with_t_quantile(out, "__tq", "df_resid", alpha / 2.0)
     out = out.withColumn("ci_low", F.col("estimate") - F.col("__tq") * F.col("std_error"))
@@ -143,13 +141,13 @@ def fit_summary(fit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     n = F.col("n_obs").cast("double")
     k = F.col("k").cast("double")
     sse, sst = F.col("sse"), F.col("sst")
-    r2 = F.lit(1.0) - sse / sst
+    r2 = F.lit(1.0) - F.try_divide(sse, sst)
     ll = -n / 2.0 * (F.log(F.lit(2 * math.pi) * sse / n) + F.lit(1.0))
-    fstat = ((sst - sse) / (k - 1)) / (sse / (n - k))
+    fstat = F.try_divide(F.try_divide(sst - sse, k - 1), F.try_divide(sse, n - k))
     out = one.select(
         *by, "n_obs", (F.col("k") - 1).alias("df_model"), "df_resid",
         F.when(sse.isNotNull(), r2).alias("r_squared"),
-        F.when(sse.isNotNull(), F.lit(1.0) - (F.lit(1.0) - r2) * (n - 1) / (n - k)).alias("adj_r_squared"),
+        F.when(sse.isNotNull(), F.lit(1.0) - F.try_divide((F.lit(1.0) - r2) * (n - 1), n - k)).alias("adj_r_squared"),
         F.when(sse.isNotNull(), fstat).alias("f_statistic"),
         F.when(sse.isNotNull(), ll).alias("log_likelihood"),
         "condition_number", "k",
@@ -163,11 +161,10 @@ def fit_summary(fit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def residuals(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (), n_segments: int = 1) -> DataFrame:
+def residuals(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The sample rows with residual ``_e`` from the segment's coefficients.
 
-    Coefficients (one row per segment) are pivoted wide and joined back
-    behind a size check.
+    Coefficients (one row per segment) are pivoted wide and joined back.
     """
     by = list(by)
     coef = fit.groupBy(*by).agg(*[F.max(F.when(F.col("term_index") == i, F.col("estimate"))).alias(f"__b{i}") for i in range(len(xs) + 1)])
@@ -177,7 +174,7 @@ def residuals(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by: Sequ
     pred = F.col("__b0")
     for i, x in enumerate(xs):
         pred = pred + F.col(f"__b{i + 1}") * F.col(x).cast("double")
-    joined = sample.join(broadcast_if_small(coef, n_segments), by) if by else sample.crossJoin(F.broadcast(coef))
+    joined = sample.join(coef, by) if by else sample.crossJoin(F.broadcast(coef))
     return joined.withColumn("_e", F.col(y).cast("double") - pred).drop(*[f"__b{i}" for i in range(len(xs) + 1)])
 
 

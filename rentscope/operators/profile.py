@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from rentscope.operators.joins import broadcast_if_small
 from rentscope.operators.quantiles import exact_quantiles
 
 
@@ -74,13 +73,12 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers (the extreme values inside the fences) and outlier counts."""
     qs = exact_quantiles(df.where(F.col(group).isNotNull()), [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    qs = qs.withColumn("iqr", F.col("q3") - F.col("q1")).persist()
-    n_groups = qs.count()
+    qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
     v = F.col(value).cast("double")
     vals = df.select(group, F.when(~F.isnan(v), v).alias("_v")).where(F.col("_v").isNotNull() & F.col(group).isNotNull())
     fences = qs.select(group, (F.col("q1") - 1.5 * F.col("iqr")).alias("lf"), (F.col("q3") + 1.5 * F.col("iqr")).alias("uf"))
     whiskers = (
-        vals.join(broadcast_if_small(fences, n_groups), group)
+        vals.join(fences, group)
         .groupBy(group)
         .agg(
             F.min(F.when(F.col("_v") >= F.col("lf"), F.col("_v"))).alias("lower_whisker"),
@@ -88,7 +86,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         )
     )
     counted = (
-        vals.join(broadcast_if_small(whiskers, n_groups), group)
+        vals.join(whiskers, group)
         .groupBy(group, "lower_whisker", "upper_whisker")
         .agg(F.count_if((F.col("_v") < F.col("lower_whisker")) | (F.col("_v") > F.col("upper_whisker"))).alias("outliers"))
     )

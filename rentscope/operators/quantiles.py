@@ -1,14 +1,11 @@
 """Exact and approximate quantiles per group that scale to hot groups.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
-task, which fails when one group holds a third of a large table. Here exact
-order statistics are found by iterative bucket refinement: each pass counts
-the rows of every still-open value window in ``buckets`` equal-width buckets
-(a partial aggregate, so a hot group is spread over all tasks), keeps the
-bucket that holds the wanted rank, and narrows the window to that bucket's
-observed minimum and maximum. A window whose rank is its first or last value,
-or whose values are all equal, is resolved; one holding at most
-``collect_limit`` values is finished by sorting that bounded set.
+task, which fails when one group holds a third of a large table. Here a sketch
+brackets each wanted rank, and the bracket is then narrowed: each pass counts its
+values in buckets (a partial aggregate, so a hot group is spread over all
+tasks), and keeps the bucket that holds the rank, with its lowest and highest
+value. Nothing is collected, however many values a bracket holds.
 """
 
 from __future__ import annotations
@@ -16,20 +13,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.operators.joins import broadcast_if_small
 
+def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
+    """Number of the bucket of ``v``, growing with it, with ``lo`` in the first and ``hi`` in the last.
 
-def order_statistics(
-    values: DataFrame,
-    by: Sequence[str],
-    windows: DataFrame,
-    buckets: int = 4096,
-    collect_limit: int = 2048,
-    max_passes: int = 64,
-) -> DataFrame:
+    Buckets have equal widths, measured in powers of two unless both ends have
+    one sign and are within a factor of two. So a few passes are enough, also
+    from 1e-300 to 1e300.
+    """
+
+    def power(x: Column) -> Column:
+        return F.when(x == 0, 0.0).otherwise(F.signum(x) * (F.log2(F.abs(x)) + 1100))
+
+    close = (F.signum(lo) == F.signum(hi)) & (F.greatest(F.abs(lo), F.abs(hi)) / 2 <= F.least(F.abs(lo), F.abs(hi)))
+    share = F.when(close, F.try_divide(v - lo, hi - lo)).otherwise(F.try_divide(power(v) - power(lo), power(hi) - power(lo)))
+    return F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int")
+
+
+def order_statistics(values: DataFrame, by: Sequence[str], windows: DataFrame, buckets: int = 4096) -> DataFrame:
     """Resolve the value at each wanted rank.
 
     ``values`` has the group columns and a non-NULL, non-NaN double ``_v``;
@@ -39,21 +43,12 @@ def order_statistics(
     and rank) is persisted between passes.
     """
     by = list(by)
-    cols = [*by, "rank", "lo", "hi", "below", "found"]
-    state = windows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    open_count = state.where(F.col("found").isNull()).count()
-    passes = 0
-    while open_count > 0:
-        passes += 1
-        last = passes >= max_passes
+    state = windows.select(*by, "rank", "lo", "hi", "below", "found").persist(StorageLevel.MEMORY_AND_DISK)
+    while state.where(F.col("found").isNull()).limit(1).count():
         active = state.where(F.col("found").isNull()).drop("found")
-        lo, hi, v = F.col("lo"), F.col("hi"), F.col("_v")
-        if last:
-            bucket = F.lit(0)
-        else:
-            bucket = F.least(F.floor((v - lo) / (hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
-        in_window = values.join(broadcast_if_small(active, open_count), by).where((v >= lo) & (v <= hi))
-        counts = in_window.groupBy(*by, "rank", "below", bucket.alias("b")).agg(
+        v = F.col("_v")
+        inside = values.join(active, by).where((v >= F.col("lo")) & (v <= F.col("hi")))
+        counts = inside.groupBy(*by, "rank", "below", _bucket(v, F.col("lo"), F.col("hi"), buckets).alias("b")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
         )
         w = Window.partitionBy(*by, "rank").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,43 +56,16 @@ def order_statistics(
             counts.withColumn("before", F.col("below") + F.sum("cnt").over(w) - F.col("cnt"))
             .where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("cnt")))
         )
-        limit = F.lit(True) if last else (F.col("cnt") <= collect_limit)
-        narrowed = chosen.where(~limit).select(
-            *by,
-            "rank",
-            F.col("bmin").alias("lo"),
-            F.col("bmax").alias("hi"),
-            F.col("before").alias("below"),
-            F.when(F.col("bmin") == F.col("bmax"), F.col("bmin"))
-            .when(F.col("rank") == F.col("before"), F.col("bmin"))
-            .when(F.col("rank") == F.col("before") + F.col("cnt") - 1, F.col("bmax"))
+        narrowed = chosen.select(
+            *by, "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), F.col("before").alias("below"),
+            F.when(F.col("rank") == F.col("before"), F.col("bmin"))
+            .when((F.col("rank") == F.col("before") + F.col("cnt") - 1) | (F.col("bmin") == F.col("bmax")), F.col("bmax"))
             .alias("found"),
         )
-        # Windows with few values left: sort that bounded set and index it.
-        small = chosen.where(limit).select(*by, "rank", "bmin", "bmax", "before")
-        finished = (
-            values.join(broadcast_if_small(small, open_count), by)
-            .where((F.col("_v") >= F.col("bmin")) & (F.col("_v") <= F.col("bmax")))
-            .groupBy(*by, "rank", "bmin", "bmax", "before")
-            .agg(F.sort_array(F.collect_list("_v")).alias("vals"))
-            .select(
-                *by,
-                "rank",
-                F.col("bmin").alias("lo"),
-                F.col("bmax").alias("hi"),
-                F.col("before").alias("below"),
-                F.element_at("vals", (F.col("rank") - F.col("before") + 1).cast("int")).alias("found"),
-            )
-        )
-        new_state = (
-            state.where(F.col("found").isNotNull())
-            .unionByName(narrowed)
-            .unionByName(finished)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        open_count = new_state.where(F.col("found").isNull()).count()
+        following = state.where(F.col("found").isNotNull()).unionByName(narrowed).persist(StorageLevel.MEMORY_AND_DISK)
+        following.count()
         state.unpersist()
-        state = new_state
+        state = following
     return state.select(*by, "rank", F.col("found").alias("value"))
 
 
@@ -108,7 +76,6 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     accuracy: int = 10000,
-    collect_limit: int = 4096,
     extra: dict | None = None,
 ) -> DataFrame:
     """Per group: ``n`` and exact quantiles with linear interpolation.
@@ -122,19 +89,12 @@ def exact_quantiles(
     and one column per probability (``names`` or ``q0, q1, ...``).
 
     Pass 1 is one aggregate: count, min, max and a ``percentile_approx`` sketch
-    at ``p -/+ 1/accuracy``, whose rank error is at most ``n / accuracy``, so
-    the values strictly between the two sketch answers number at most
-    ``10 n / accuracy``; groups of at most ``collect_limit`` values use their
-    whole range. Pass 2 counts the values under, at and between those
-    bounds and, where that window is small, collects it. Ranks still open
-    (groups above ``collect_limit * accuracy / 10`` values) go to
-    :func:`order_statistics`.
+    on both sides of each ``p``. Pass 2 counts the values under, at and between
+    those bounds. Ranks still open go to :func:`order_statistics`.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    # The sketch's rank error is at most n / accuracy; a margin of 4 n / accuracy
-    # also covers rank rounding once n >= accuracy / 3 (smaller groups are
-    # collected whole below).
+    # The sketch's rank error is at most n / accuracy; the margin also covers rounding of ranks.
     eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
@@ -151,32 +111,27 @@ def exact_quantiles(
             F.percentile_approx("_v", lows + highs, accuracy).alias("_qs"),
             *[fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()],
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        n_groups = stats.count()
         targets = []
         for i, p in enumerate(probs):
             pos = F.lit(float(p)) * (F.col("n") - 1)
             for r in (F.floor(pos), F.ceil(pos)):
                 targets.append(F.struct(r.cast("bigint").alias("rank"), F.col("_qs")[i].alias("lo"), F.col("_qs")[len(probs) + i].alias("hi")))
-        whole = F.col("n") <= F.lit(collect_limit)
         windows = stats.select(
             *by, "n", "vmin", "vmax", F.explode(F.array_distinct(F.array(*targets))).alias("t")
         ).select(
             *by, "n", "vmin", "vmax", "t.rank",
-            F.when(whole, F.col("vmin")).otherwise(F.col("t.lo")).alias("lo"),
-            F.when(whole, F.col("vmax")).otherwise(F.col("t.hi")).alias("hi"),
-            ((F.lit(2.5 * eps) * F.col("n")) <= F.lit(float(collect_limit))).alias("small"),
+            "t.lo", "t.hi",
         )
         v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
         inside = (v > lo) & (v < hi)
         counted = (
-            values.join(broadcast_if_small(windows, n_groups * 2 * len(probs)), by)
-            .groupBy(*by, "rank", "lo", "hi", "vmin", "vmax", "small")
+            values.join(windows, by)
+            .groupBy(*by, "rank", "lo", "hi", "vmin", "vmax")
             .agg(
                 F.count_if(v < lo).alias("below"),
                 F.count_if(v == lo).alias("eq_lo"),
                 F.count_if(inside).alias("inside"),
                 F.count_if((v == hi) & (hi > lo)).alias("eq_hi"),
-                F.sort_array(F.collect_list(F.when(F.col("small") & inside, v))).alias("vals"),
             )
         )
         r = F.col("rank")
@@ -194,7 +149,6 @@ def exact_quantiles(
             F.when(miss & (F.col("vmin") == F.col("vmax")), F.col("vmin"))
             .when(miss, F.lit(None).cast("double"))
             .when(r < b2, lo)
-            .when((r < b3) & F.col("small"), F.element_at("vals", (r - b2 + 1).cast("int")))
             .when(r < b3, F.lit(None).cast("double"))
             .otherwise(hi)
             .alias("found"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rentscope.functions import distributions as D
 from rentscope.functions.rounding import round_half_even
 from rentscope.operators import ols
-from rentscope.operators.keys import with_dense_ids
 from rentscope.plans.rent_star import star_rows
 
 POLICY_YEAR = 2018
@@ -134,9 +133,9 @@ def durbin_watson_numerator(res: DataFrame, series: list[str], order: str, e: st
     ends = res.groupBy(*series).agg(
         F.min_by(e, F.col(order)).alias("__first"), F.max_by(e, F.col(order)).alias("__last")
     )
-    numbered = with_dense_ids(ends, "__sid", order_by=series)
-    nxt = numbered.select((F.col("__sid") - 1).alias("__sid"), F.col("__first").alias("__next_first"))
-    across = numbered.join(nxt, "__sid").agg(
+    # One row per place and unit type, so one ordered window is enough.
+    following = ends.withColumn("__next_first", F.lead("__first").over(Window.orderBy(*series)))
+    across = following.agg(
         F.coalesce(F.sum((F.col("__next_first") - F.col("__last")) ** 2), F.lit(0.0)).alias("a")
     )
     return within.crossJoin(across).select((F.col("w") + F.col("a")).alias("dw_num"))

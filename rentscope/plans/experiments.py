@@ -16,7 +16,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from rentscope.functions import distributions as D
 from rentscope.functions.rounding import nan_to_null
 from rentscope.operators import experiments as X
-from rentscope.operators.joins import broadcast_if_small
 from rentscope.operators.quantiles import exact_quantiles
 from rentscope.session import job_dir, read_table
 from rentscope.sources.sinks import export_csv, read_csv
@@ -134,6 +133,12 @@ def experiment_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.sample_size(wide_stats(spark, data_dir), EXP, MDE)
 
 
+def segment_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for every experiment and platform segment; units without a segment are left out."""
+    by = [*EXP, "segment"]
+    return X.sample_size(wide_stats(spark, data_dir, by).where(F.col("segment").isNotNull()), by, MDE)
+
+
 def experiment_power_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: per-arm size at which the two-tailed test has 80% power."""
     return X.solve_power(experiment_sample_size(spark, data_dir), EXP, POWER)
@@ -229,8 +234,6 @@ def metric_histogram(units_df: DataFrame, by: Sequence[str], value: str, bins: i
         F.when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("lo"),
         F.when(F.col("vmin") == F.col("vmax"), F.col("vmax") + 0.5).otherwise(F.col("vmax")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    rng = rng.persist()
-    n_groups = rng.count()
 
     def edge(b):
         return F.col("lo") + (b - F.lit(1)) * F.col("w")
@@ -238,7 +241,7 @@ def metric_histogram(units_df: DataFrame, by: Sequence[str], value: str, bins: i
     b0 = F.least(F.greatest(F.floor((F.col("_v") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(1)), F.lit(bins))
     b1 = F.when((F.col("_v") < edge(b0)) & (b0 > 1), b0 - 1).when((F.col("_v") >= edge(b0 + 1)) & (b0 < bins), b0 + 1).otherwise(b0)
     counts = (
-        vals.join(broadcast_if_small(rng.select(*by, "lo", "w"), n_groups), by)
+        vals.join(rng.select(*by, "lo", "w"), by)
         .groupBy(*by, b1.alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -101,7 +101,7 @@ def build_star(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
         "city_id", "time_id", "property_type_id", "avg_rent_cad", "vacancy_rate", "data_source",
         F.localtimestamp().alias("loaded_at"), "year", "avg_policy_rate",
     )
-    numbered = with_dense_ids(fact_base, "rent_id", order_by=["city_id", "time_id", "property_type_id"])
+    numbered = with_dense_ids(fact_base, "rent_id", ["city_id", "time_id", "property_type_id"])
     fact = numbered.select(*[f.name for f in W.SCHEMAS["fact_rent"].fields])
     mart = numbered.select(
         "rent_id", "city_id", "time_id", "property_type_id",
@@ -158,6 +158,16 @@ def rent_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return returned_rows(spark, location, run_id)
 
 
+def rent_mart_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star, then read back its mart, which is stored split by year, with names for ids."""
+    location = job_dir(spark, data_dir, "rent_star")
+    run_id = refresh(spark, data_dir, location)
+    cities, types = (W.read_snapshot(spark, location, name, run_id) for name in ("dim_city", "dim_property_type"))
+    mart = W.read_snapshot(spark, location, "analytical_dataset", run_id).join(cities, "city_id").join(F.broadcast(types), "property_type_id")
+    rent = F.col("avg_rent_cad").cast(DecimalType(10, 2)).alias("avg_rent_cad")
+    return mart.select("city_name", "province_code", "type_name", "year", rent, "avg_policy_rate")
+
+
 def star_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the star, then count the rows of each written table."""
     location = job_dir(spark, data_dir, "rent_star")

@@ -95,6 +95,12 @@ def city_rank_by_mean_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_rank_desc(means, "mean_rent").select("city_name", "mean_rent", "rank")
 
 
+def _vacancy_too_large() -> F.Column:
+    """Whether the vacancy, rounded as it is stored, has more than three digits before the point."""
+    stored = F.col("vacancy_rate").try_cast(DecimalType(38, 2))
+    return F.col("vacancy_rate").isNotNull() & ~F.isnan("vacancy_rate") & F.coalesce(F.abs(stored) >= 1000, F.lit(True))
+
+
 def _valid_month() -> F.Column:
     return F.col("month").between(1, 12)
 
@@ -127,7 +133,7 @@ def city_dimension_of(places: DataFrame, geographies: DataFrame) -> DataFrame:
     """Distinct place attribute sets with the treatment flag and dense ids."""
     distinct = places.select(*W.CITY_ATTRS).distinct()
     flagged = distinct.join(place_treatment(geographies), ["city_name", "province_code"], "left")
-    ids = with_dense_ids(flagged, "city_id", order_by=[F.col(c).asc_nulls_first() for c in W.CITY_ATTRS])
+    ids = with_dense_ids(flagged, "city_id", W.CITY_ATTRS)
     return ids.select("city_id", *W.CITY_ATTRS, "treatment_group")
 
 
@@ -179,7 +185,7 @@ def screened_rows(s: DataFrame) -> DataFrame:
     first = (
         F.when(~_valid_month(), F.lit("month_range"))
         .when(F.length("province_code") > 2, F.lit("province_code_length"))
-        .when(F.abs(F.col("vacancy_rate")) >= 1000, F.lit("vacancy_range"))
+        .when(_vacancy_too_large(), F.lit("vacancy_range"))
         .when(~F.col("property_type").isin(TYPE_NAMES), F.lit("unknown_property_type"))
         .when(F.col("__ambiguous"), F.lit("ambiguous_place"))
     )
@@ -229,7 +235,7 @@ def survey_star_tables(spark: SparkSession, s: DataFrame, geographies: DataFrame
     )
     numbered = with_dense_ids(
         keyed.select("city_id", "time_id", "property_type_id", "avg_rent_cad", "vacancy_rate", "data_source"),
-        "rent_id", order_by=["city_id", "time_id", "property_type_id"],
+        "rent_id", ["city_id", "time_id", "property_type_id"],
     )
     fact = numbered.select(
         "rent_id", "city_id", "time_id", "property_type_id", "avg_rent_cad", "vacancy_rate", "data_source",

@@ -1,18 +1,18 @@
 """Star-schema building blocks shared by the rent refresh and the survey load.
 
 Tables: ``dim_city``, ``dim_time``, ``dim_property_type``, ``fact_rent`` and
-the ``analytical_dataset`` mart. Surrogate keys are dense from 1 and assigned
-in natural-key order, so a rerun on the same input gives the same ids.
+the ``analytical_dataset`` mart. Surrogate keys are dense from 1 and depend on
+the natural keys only, so a rerun on the same input gives the same ids.
 
-Writes go to a new snapshot folder; a one-line ``_current`` pointer is
-replaced only after every table of the snapshot is written, so a failed or
-rejected run leaves the previous tables current.
+Writes go to a new snapshot folder. Its id is added to the list of finished
+snapshots only after every table is written, and nothing is deleted, so a run
+that fails or stops at any point leaves the previous tables current.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -31,10 +31,10 @@ from rentscope.session import new_run_id
 
 # Unit types of the warehouse, with their descriptions, in id order.
 PROPERTY_TYPES = [
-    ("Bachelor", "Studio apartment with no separate bedroom"),
-    ("1-Bedroom", "Apartment with one separate bedroom"),
-    ("2-Bedroom", "Apartment with two separate bedrooms"),
-    ("3-Bedroom", "Apartment with three or more bedrooms"),
+    ("Bachelor", "One room to live and sleep in"),
+    ("1-Bedroom", "Suits one person or a couple"),
+    ("2-Bedroom", "The type that rent trends are reported for"),
+    ("3-Bedroom", "Family-sized, three bedrooms or more"),
 ]
 
 CITY_ATTRS = ["city_name", "province", "province_code", "population", "latitude", "longitude"]
@@ -94,6 +94,10 @@ SCHEMAS = {
 }
 
 
+#: Columns by which tables are split when written, so that reports on some years read only those.
+PARTITIONS = {"analytical_dataset": ["year"]}
+
+
 def quarter_of(month: Column) -> Column:
     """``floor((month - 1) / 3) + 1``; a bad month gives a bad quarter for validation to catch."""
     return (F.floor((month - 1) / 3) + 1).cast("int")
@@ -111,17 +115,20 @@ def property_type_dimension(spark: SparkSession) -> DataFrame:
 
 
 def city_dimension(places: DataFrame) -> DataFrame:
-    """Distinct place attribute sets (plus treatment flag), numbered in key order."""
+    """Distinct place attribute sets (plus treatment flag), numbered."""
     cols = [*CITY_ATTRS, "treatment_group"]
     distinct = places.select(*cols).distinct()
-    ids = with_dense_ids(distinct, "city_id", order_by=[F.col(c).asc_nulls_first() for c in cols])
+    ids = with_dense_ids(distinct, "city_id", cols)
     return ids.select("city_id", *cols)
 
 
 def time_dimension(periods: DataFrame) -> DataFrame:
-    """Distinct observed (year, month), numbered in ascending order; gaps are not filled."""
+    """Distinct observed (year, month), numbered in ascending order; gaps are not filled.
+
+    The calendar bounds this table, so one ordered window numbers it.
+    """
     distinct = periods.select("year", "month").distinct()
-    ids = with_dense_ids(distinct, "time_id", order_by=["year", "month"])
+    ids = distinct.withColumn("time_id", F.row_number().over(Window.orderBy("year", "month")).cast("bigint"))
     return ids.select(
         "time_id", "year", "month", quarter_of(F.col("month")).alias("quarter"),
         month_label(F.col("year"), F.col("month")).alias("year_month_label"),
@@ -191,13 +198,14 @@ def write_snapshot(spark: SparkSession, location: str, tables: dict[str, DataFra
     run_id = new_run_id()
     base = f"{location}/snapshots/{run_id}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("overwrite").text(f"{location}/_current")
+        df.write.mode("errorifexists").partitionBy(*PARTITIONS.get(name, [])).parquet(f"{base}/{name}")
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("append").text(f"{location}/finished")
     return run_id
 
 
 def current_snapshot(spark: SparkSession, location: str) -> str:
-    return spark.read.text(f"{location}/_current").first()[0]
+    """The newest finished snapshot; ids sort by the time they were made."""
+    return spark.read.text(f"{location}/finished").agg(F.max("value")).first()[0]
 
 
 def read_snapshot(spark: SparkSession, location: str, name: str, run_id: str | None = None) -> DataFrame:

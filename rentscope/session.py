@@ -42,12 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 def dataset_key(data_dir: str) -> str:
     """A short stable key for an input folder, used to keep outputs apart."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    path = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def new_run_id() -> str:
-    """Sortable id for one run of a job: UTC time plus a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """Sortable id for one run of a job: UTC time in nanoseconds plus a random suffix."""
+    now = time.time_ns()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}-" + uuid.uuid4().hex[:8]
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:

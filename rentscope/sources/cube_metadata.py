@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from rentscope.sources.rent_feed import array_body
+
 MEMBER = StructType([StructField("memberId", LongType()), StructField("memberNameEn", StringType())])
 DIMENSION = StructType(
     [
@@ -44,7 +46,7 @@ def _na() -> F.Column:
 
 def usable_cubes(metadata: DataFrame) -> DataFrame:
     """Usable descriptions: HTTP 200 and first element status ``SUCCESS``; adds ``obj``."""
-    first = F.get(F.from_json(F.col("body"), METADATA_BODY), 0)
+    first = F.get(F.from_json(array_body(F.col("body")), METADATA_BODY), 0)
     return (
         metadata.select("request_id", "product_id", "http_status", first.alias("e"))
         .where((F.col("http_status") == 200) & (F.col("e.status") == F.lit("SUCCESS")))

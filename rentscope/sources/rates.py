@@ -51,10 +51,11 @@ def series_observations(
     in_range = day.between(F.lit(start), F.lit(end))
     num = text.try_cast("double")
     bad_value = num.isNull() | F.isnan(num) | (F.abs(num) == F.lit(float("inf")))
-    rate = F.when(bad_value, F.raise_error(F.concat(F.lit("non-numeric rate on "), F.coalesce(F.col("o")["d"], F.lit("?"))))).otherwise(num)
-    dated = rows.select(day.alias("date"), F.col("o").alias("o")).where(in_range)
+    # Raised in a filter, which stays in the plan also where only dates or rows are asked for.
+    is_number = F.when(bad_value, F.raise_error(F.concat(F.lit("non-numeric rate on "), F.coalesce(F.col("o")["d"], F.lit("?")))).cast("boolean")).otherwise(True)
+    dated = rows.select(day.alias("date"), F.col("o").alias("o")).where(in_range).where(is_number)
     return (
-        dated.select("date", rate.alias("policy_rate"))
+        dated.select("date", num.alias("policy_rate"))
         .groupBy("date")
         .agg(F.min("policy_rate").alias("policy_rate"))
     )

@@ -56,8 +56,6 @@ UNIT_TYPES = {1: "Bachelor", 2: "1-Bedroom", 3: "2-Bedroom", 4: "3-Bedroom"}
 # Place attributes carried onto observations.
 PLACE_COLUMNS = ["city_name", "province", "province_code", "population", "latitude", "longitude", "treatment_group"]
 
-REJECT_REASONS = ["http_error", "not_json", "empty_array", "status_not_success", "no_data_points"]
-
 
 def unit_name(unit_id) -> F.Column:
     """Unit type name for a unit member id (NULL for other ids)."""
@@ -67,9 +65,14 @@ def unit_name(unit_id) -> F.Column:
     return expr
 
 
+def array_body(body: F.Column) -> F.Column:
+    """The body if it is one JSON array and nothing else, otherwise NULL."""
+    return F.when(body.rlike(r"(?s)^\s*\[.*\]\s*$") & F.json_array_length(body).isNotNull(), body)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``points`` (the data points of a usable body, else NULL) to each response."""
-    body = F.from_json(F.col("body"), OBSERVATION_BODY)
+    body = F.from_json(array_body(F.col("body")), OBSERVATION_BODY)
     first = F.get(body, 0)
     usable = (F.col("http_status") == 200) & (first["status"] == F.lit("SUCCESS"))
     return responses.withColumn("points", F.when(usable, first["object"]["vectorDataPoint"]))
@@ -127,7 +130,7 @@ def rent_feed_rows(responses: DataFrame, geographies: DataFrame) -> DataFrame:
 
 def reject_reason() -> F.Column:
     """The first reason a response yields no observations, in a fixed order."""
-    body = F.col("body")
+    body = array_body(F.col("body"))
     n = F.json_array_length(body)
     status = F.get_json_object(body, "$[0].status")
     return (

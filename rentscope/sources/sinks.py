@@ -1,35 +1,24 @@
-"""Writing tables and exports."""
+"""CSV exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
-
-
-def write_table(df: DataFrame, path: str, if_exists: str = "replace", partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table in ``replace``, ``append`` or ``fail`` mode."""
-    w = df.write.mode(_MODES[if_exists])
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """A CSV folder with one header row per part file and no index column.
 
     The folder is created if absent and earlier output is replaced. NULL is
-    written as an empty field.
+    written as an empty field and an empty string as "". Blanks at either end
+    stay, and quotes are doubled, as desktop tools expect.
     """
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by :func:`export_csv` with a declared schema."""
-    return spark.read.option("header", True).option("nullValue", "").schema(schema).csv(path)
-
-
-def query(spark: SparkSession, sql: str) -> DataFrame:
-    """Run a SELECT over tables or temporary views registered in the session."""
-    return spark.sql(sql)
+    # An unquoted empty field reads as the NULL mark, a quoted one as an empty string.
+    return spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue="\0", emptyValue="").schema(schema).csv(path)

@@ -19,11 +19,10 @@ def _data(spark, seed=3, n=6000):
     return pdf, spark.createDataFrame(pdf)
 
 
-@pytest.mark.parametrize("collect_limit", [4096, 3])
-def test_exact_quantiles_match_numpy(spark, collect_limit):
+def test_exact_quantiles_match_numpy(spark):
     pdf, df = _data(spark)
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = exact_quantiles(df, ["g"], "v", probs, collect_limit=collect_limit).toPandas().set_index("g").sort_index()
+    got = exact_quantiles(df, ["g"], "v", probs).toPandas().set_index("g").sort_index()
     exp = pdf.dropna().groupby("g")["v"].quantile(probs).unstack().sort_index()
     assert np.array_equal(got[[f"q{i}" for i in range(len(probs))]].to_numpy(), exp.to_numpy())
     assert got.n.tolist() == pdf.dropna().groupby("g").size().sort_index().tolist()
@@ -41,12 +40,17 @@ def test_approx_quantiles_rank_bound(spark):
             assert np.min(np.abs(ranks - target)) <= 0.01 * n
 
 
-@pytest.mark.parametrize("small_rows", [0, 100_000])
-def test_dense_ids(spark, small_rows):
-    df = spark.range(2000).repartition(5)
-    ids = with_dense_ids(df, "rid", order_by=[F.col("id").desc()], small_rows=small_rows).toPandas()
-    assert sorted(ids.rid) == list(range(1, 2001))
-    assert (ids.sort_values("id", ascending=False).rid.to_numpy() == np.arange(1, 2001)).all()
+def test_exact_quantiles_over_all_magnitudes(spark):
+    values = [sign * 10.0**e for e in range(-300, 301, 3) for sign in (-1, 1)] + [0.0] * 5 + [1.0 + i * 2.0**-50 for i in range(300)]
+    probs = [i / (len(values) - 1) for i in range(0, len(values), 37)]
+    got = exact_quantiles(spark.createDataFrame([(1, v) for v in values], "g int, v double"), ["g"], "v", probs).first()
+    assert list(got[2:]) == pytest.approx(sorted(values)[::37], rel=1e-12)
+
+
+def test_dense_ids_do_not_depend_on_partitions(spark):
+    df = spark.range(2000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), (F.col("id") * 2).alias("v"))
+    ids = [{r.v: r.rid for r in with_dense_ids(df.repartition(n), "rid", ["k"]).collect()} for n in (1, 7)]
+    assert ids[0] == ids[1] and sorted(ids[0].values()) == list(range(1, 2001))
 
 
 def test_dense_rank_nulls_last(spark):

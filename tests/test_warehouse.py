@@ -14,7 +14,7 @@ SF = "sf0.001"
 
 def _copy_inputs(spark, src, dst, geographies=None):
     for name in ["rent_responses", "rate_responses", "rent_survey"]:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     geo = geographies if geographies is not None else read_table(spark, src, "geographies")
     geo.toPandas().to_parquet(os.path.join(dst, "geographies.parquet"), index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
 
@@ -55,6 +55,10 @@ def test_refresh_is_repeatable_and_validates_first(spark, data_root):
         rent_star.refresh(spark, bad, location)
     assert W.current_snapshot(spark, location) == second
 
+    # Tables of a run that stopped before it finished are never read.
+    W.read_snapshot(spark, location, "dim_time").write.parquet(os.path.join(location, "snapshots", "99991231T000000", "dim_time"))
+    assert W.current_snapshot(spark, location) == second
+
 
 def test_returned_rows_match_current_observations(spark, data_root):
     src = os.path.join(data_root, SF)
