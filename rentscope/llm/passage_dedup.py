@@ -172,6 +172,7 @@ def repeated_windows(docs: DataFrame, window_words: int = 50) -> DataFrame:
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     phrases = written(rows.mapInArrow(_sample(window_words), "phrase bigint, doc_id bigint, at int"), "phrases")
     recurring = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
+    recurring = written(recurring, "recurring")  # on its own, so that Spark can split the rows of a very common phrase
     places = written(phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("at").alias("places")), "recurring-phrases")
     found = written(rows.join(places, "doc_id").mapInArrow(_locate(window_words), "window bigint, doc_id bigint, start int, lost boolean"), "windows")
     compared = found.where("NOT lost").select("window", "doc_id", "start").repartition("window").sortWithinPartitions("window", "doc_id")
