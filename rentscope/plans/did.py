@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rentscope.functions import distributions as D
 from rentscope.functions.rounding import round_half_even
 from rentscope.operators import ols
-from rentscope.plans.rent_star import star_rows
+from rentscope.plans.rent_star import validated_mart
 
 POLICY_YEAR = 2018
 TREND_TYPE = "2-Bedroom"
@@ -37,10 +37,9 @@ def with_post_flag(df: DataFrame, year: str = "year", cutoff: int = POLICY_YEAR,
 
 
 def panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel without ordering: refreshed mart rows with treatment and post flags."""
-    rows = star_rows(spark, data_dir).select(
-        "city_name", "province_code", F.col("treatment_group").cast("int").alias("treatment_group"), "year",
-        F.col("type_name").alias("unit_type"), F.col("avg_rent_cad").cast("double").alias("avg_rent_cad"), "avg_policy_rate",
+    """The panel without ordering: validated mart rows with treatment and post flags."""
+    rows = validated_mart(spark, data_dir).select(
+        "city_name", "province_code", "treatment_group", "year", F.col("type_name").alias("unit_type"), OUTCOME, "avg_policy_rate",
     )
     return with_post_flag(rows)
 

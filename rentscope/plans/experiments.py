@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -144,6 +144,51 @@ def experiment_power_solve(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.solve_power(experiment_sample_size(spark, data_dir), EXP, POWER)
 
 
+def correct_for_tests(readout: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Benjamini-Hochberg adjusted p-values over all rows of a decision table, and what then still merits shipping.
+
+    The table has two rows per experiment, so single ordered windows serve.
+    Rows without a p-value stay and do not count as tests.
+    """
+    up_to = Window.orderBy("p_value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = Window.orderBy(F.desc("p_value")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tested = readout.where(F.col("p_value").isNotNull())
+    ranked = tested.withColumn("rank", F.count(F.lit(1)).over(up_to)).withColumn("tests", F.count(F.lit(1)).over(Window.partitionBy()))
+    adjusted = F.least(F.min(F.col("tests") * F.col("p_value") / F.col("rank")).over(from_here), F.lit(1.0))
+    # Equal p-values share a rank; rounding must not put the result below the p-value itself.
+    judged = ranked.withColumn("q_value", F.greatest(adjusted, F.col("p_value"))).drop("rank", "tests")
+    rows = judged.unionByName(readout.where(F.col("p_value").isNull()), allowMissingColumns=True)
+    rows = rows.withColumn("discovery", F.col("q_value") < alpha)
+    found = F.count_if("discovery").over(Window.partitionBy(*EXP))
+    ship = F.when((F.col("recommendation") == "SHIP") & (found == 2), "SHIP").otherwise("DO NOT SHIP")
+    return rows.select(*EXP, "metric", "p_value", "q_value", "discovery", ship.alias("recommendation"))
+
+
+def experiment_portfolio_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All experiments judged together, with p-values corrected for the number of tests."""
+    return correct_for_tests(ab_test_readout(spark, data_dir))
+
+
+def validity(wide: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Whether units split evenly between the arms and both arms are as large as the power analysis demands."""
+    a, b = (F.coalesce(F.col(f"units_{arm}"), F.lit(0)) for arm in "ab")
+    gap = (a - b).cast("double")
+    known = F.least(*(F.coalesce(F.col(f"users_{arm}"), F.lit(0)) for arm in "ab"))
+    needed = X.sample_size(wide, [*EXP, "units_a", "units_b", "users_a", "users_b"], MDE)
+    out = needed.select(
+        *EXP, a.alias("units_a"), b.alias("units_b"), D.chi2_sf_1df(gap * gap / (a + b)).alias("split_p_value"),
+        F.col("n_per_arm").alias("n_required"), (known >= F.col("n_per_arm")).alias("size_ok"),
+    ).withColumn("split_ok", F.col("split_p_value") >= alpha)
+    valid = F.coalesce(F.col("split_ok") & F.col("size_ok"), F.lit(False))
+    return out.select(*EXP, "units_a", "units_b", "split_p_value", "split_ok", "n_required", "size_ok", valid.alias("valid"))
+
+
+def experiment_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment: whether its arms are even and large enough for its result to be trusted."""
+    stats = X.by_arm_wide(arm_stats(spark, data_dir), EXP, ["units", "users", "conversions"])
+    return validity(stats)
+
+
 def approx_metric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment and arm: approximate median time on page (mergeable sketch)."""
     u = units(spark, data_dir).where(F.col("time_on_page").isNotNull())

@@ -16,13 +16,16 @@ from pyspark.sql.types import DecimalType
 from rentscope.operators import constraints as C
 from rentscope.operators.keys import with_dense_ids
 from rentscope.plans import warehouse as W
-from rentscope.session import job_dir, read_table
+from rentscope.session import input_version, job_dir, read_table
 from rentscope.sources import rates as rates_src
 from rentscope.sources import rent_feed
 
 # Data source label written on every fact row of the rent cube.
 RENT_SOURCE = "RentCube_51200017"
 
+#: Landed tables that the star is built from.
+INPUTS = ["rent_responses", "geographies", "rate_responses"]
+
 RETURNED = [
     "city_name", "province", "province_code", "year", "month", "type_name",
     "avg_rent_cad", "vacancy_rate", "data_source", "avg_policy_rate",
@@ -94,7 +97,7 @@ def build_star(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
     dim_type = W.property_type_dimension(spark)
     keyed = (
         rows.join(dim_city.select("city_id", "city_name", "province_code"), ["city_name", "province_code"], "left")
-        .join(dim_time.select("time_id", "year", "month"), ["year", "month"], "left")
+        .join(F.broadcast(dim_time.select("time_id", "year", "month")), ["year", "month"], "left")
         .join(F.broadcast(dim_type.select("property_type_id", "type_name")), "type_name", "left")
     )
     fact_base = keyed.select(
@@ -126,26 +129,28 @@ def refresh(spark: SparkSession, data_dir: str, location: str) -> str:
     places sharing a name and province code, or two observations for one
     place, unit and year. Returns the new snapshot id.
     """
+    inputs = input_version(spark, data_dir, INPUTS)
     tables = W.materialize(build_star(spark, star_rows(spark, data_dir)))
     try:
         C.assert_no_violations(star_checks(tables))
-        return W.write_snapshot(spark, location, tables)
+        return W.write_snapshot(spark, location, tables, inputs)
     finally:
         W.release(tables)
 
 
 def returned_rows(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """The current snapshot's mart with its dimensions, in the refresh's output columns."""
+    """The current snapshot's fact with its dimensions, in the refresh's output columns."""
 
     def read(name: str) -> DataFrame:
         return W.read_snapshot(spark, location, name, run_id)
 
-    fact = read("fact_rent").select("rent_id", "city_id", "time_id", "property_type_id", "avg_rent_cad", "vacancy_rate", "data_source")
-    mart = read("analytical_dataset").select("rent_id", "avg_policy_rate")
+    fact = read("fact_rent").select("city_id", "time_id", "property_type_id", "avg_rent_cad", "vacancy_rate", "data_source")
+    # The mart repeats one rate per year, so its years are joined and not its rows.
+    rates = read("analytical_dataset").groupBy("year").agg(F.max("avg_policy_rate").alias("avg_policy_rate"))
     return (
-        fact.join(mart, "rent_id")
-        .join(read("dim_city"), "city_id")
-        .join(read("dim_time"), "time_id")
+        fact.join(read("dim_city"), "city_id")
+        .join(F.broadcast(read("dim_time")), "time_id")
+        .join(F.broadcast(rates), "year")
         .join(F.broadcast(read("dim_property_type")), "property_type_id")
         .select(*RETURNED)
     )
@@ -158,12 +163,28 @@ def rent_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return returned_rows(spark, location, run_id)
 
 
+def mart_with_names(spark: SparkSession, location: str, run_id: str) -> DataFrame:
+    """A snapshot's mart with the names and treatment flag of its dimensions."""
+    cities, types = (W.read_snapshot(spark, location, name, run_id) for name in ("dim_city", "dim_property_type"))
+    mart = W.read_snapshot(spark, location, "analytical_dataset", run_id)
+    return mart.join(cities, "city_id").join(F.broadcast(types), "property_type_id")
+
+
+def validated_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of the landed tables; the star is refreshed first unless it is up to date.
+
+    Input that the refresh rejects is therefore rejected here too.
+    """
+    location = job_dir(spark, data_dir, "rent_star")
+    run_id = W.snapshot_of(spark, location, input_version(spark, data_dir, INPUTS)) or refresh(spark, data_dir, location)
+    return mart_with_names(spark, location, run_id)
+
+
 def rent_mart_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the star, then read back its mart, which is stored split by year, with names for ids."""
     location = job_dir(spark, data_dir, "rent_star")
     run_id = refresh(spark, data_dir, location)
-    cities, types = (W.read_snapshot(spark, location, name, run_id) for name in ("dim_city", "dim_property_type"))
-    mart = W.read_snapshot(spark, location, "analytical_dataset", run_id).join(cities, "city_id").join(F.broadcast(types), "property_type_id")
+    mart = mart_with_names(spark, location, run_id)
     rent = F.col("avg_rent_cad").cast(DecimalType(10, 2)).alias("avg_rent_cad")
     return mart.select("city_name", "province_code", "type_name", "year", rent, "avg_policy_rate")
 

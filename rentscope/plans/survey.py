@@ -230,7 +230,7 @@ def survey_star_tables(spark: SparkSession, s: DataFrame, geographies: DataFrame
             dim_city.select("city_id", "city_name", "province_code", F.col("population").alias("__pop")),
             ["city_name", "province_code"], "left",
         )
-        .join(dim_time.select("time_id", "year", "month"), ["year", "month"], "left")
+        .join(F.broadcast(dim_time.select("time_id", "year", "month")), ["year", "month"], "left")
         .join(F.broadcast(dim_type.select("property_type_id", "type_name")), "type_name", "left")
     )
     numbered = with_dense_ids(
@@ -311,7 +311,7 @@ def naive_load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     city_key = dim_city.groupBy("city_name", "province_code").agg(F.min("city_id").alias("city_id"))
     fact = (
         s.join(city_key, ["city_name", "province_code"], "left")
-        .join(dim_time.select("time_id", "year", "month"), ["year", "month"], "left")
+        .join(F.broadcast(dim_time.select("time_id", "year", "month")), ["year", "month"], "left")
         .join(F.broadcast(dim_type.select("property_type_id", F.col("type_name").alias("property_type"))), "property_type", "left")
         .select(
             "city_id", "time_id", "property_type_id", "avg_rent_cad",

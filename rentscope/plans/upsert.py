@@ -1,12 +1,11 @@
 """Incremental merge of landed rent responses into the fact, by natural key.
 
 The fact (one row per place, unit and year) lives under ``<location>/fact``,
-partitioned by ``batch`` and ``year``. Merging batch ``B`` rewrites only the
-years that ``B`` touches, writing them under ``batch=B``; a reader takes, for
-each year, the newest committed batch that wrote it. A batch commits by
-writing its entry under ``<location>/log`` after its data, so a stop before
-the commit leaves the fact as it was, and re-running the batch rewrites the
-same folders. Re-running a committed batch is a no-op.
+partitioned by ``batch`` and ``year``. Merging a batch writes only the batch's
+own rows; a reader takes the newest row of each key among the committed
+batches. A batch commits by writing its entry under ``<location>/log`` after
+its data, so a stop before the commit leaves the fact as it was, and re-running
+the batch rewrites the same folder. Re-running a committed batch is a no-op.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 from pyspark.sql.utils import AnalysisException
 
-from rentscope.session import fresh_job_dir, read_table
+from rentscope.session import input_version, job_dir, read_table
 from rentscope.sources import rent_feed
 
 # Landing batches of the merge job: everything before the cutoff, then the rest.
@@ -49,6 +48,12 @@ def batch_points(responses: DataFrame, geographies: DataFrame, lo: dt.datetime |
     )
 
 
+def newest_per_key(points: DataFrame) -> DataFrame:
+    """One row per place, unit and year: the one fetched last (ties: larger request id)."""
+    newest = points.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "request_id", "value")).alias("w"))
+    return newest.select(*KEY, "w.fetched_at", "w.request_id", "w.value")
+
+
 def committed_batches(spark: SparkSession, location: str) -> list[int]:
     try:
         return sorted(r.batch for r in spark.read.parquet(f"{location}/log").select("batch").distinct().collect())
@@ -57,29 +62,19 @@ def committed_batches(spark: SparkSession, location: str) -> list[int]:
 
 
 def current_fact(spark: SparkSession, location: str) -> DataFrame | None:
-    """Per year, the rows of the newest committed batch that wrote that year."""
+    """The newest row of each key among the committed batches."""
     done = committed_batches(spark, location)
     if not done:
         return None
     stored = spark.read.parquet(f"{location}/fact").where(F.col("batch").isin(done))
-    newest = stored.groupBy("year").agg(F.max("batch").alias("batch"))
-    return stored.join(F.broadcast(newest), ["year", "batch"], "left_semi").drop("batch")
+    return newest_per_key(stored)
 
 
 def merge_batch(spark: SparkSession, location: str, batch: int, points: DataFrame) -> bool:
     """Merge one batch of points into the fact; returns False when already committed."""
     if batch in committed_batches(spark, location):
         return False
-    incoming = points.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "request_id", "value")).alias("w"))
-    incoming = incoming.select(*KEY, "w.fetched_at", "w.request_id", "w.value")
-    current = current_fact(spark, location)
-    if current is not None:
-        years = incoming.select("year").distinct()
-        touched = current.join(F.broadcast(years), "year", "left_semi").select(*KEY, "fetched_at", "request_id", "value")
-        incoming = touched.unionByName(incoming).groupBy(*KEY).agg(
-            F.max(F.struct("fetched_at", "request_id", "value")).alias("w")
-        ).select(*KEY, "w.fetched_at", "w.request_id", "w.value")
-    incoming.write.mode("overwrite").partitionBy("year").parquet(f"{location}/fact/batch={batch}")
+    newest_per_key(points).write.mode("overwrite").partitionBy("year").parquet(f"{location}/fact/batch={batch}")
     spark.createDataFrame([(batch,)], "batch int").write.mode("overwrite").parquet(f"{location}/log/b={batch}")
     return True
 
@@ -101,7 +96,12 @@ def fact_view(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
 
 
 def rent_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed responses batch by batch into a new fact; return the final fact."""
-    location = fresh_job_dir(spark, data_dir, "rent_fact_upsert")
+    """Merge the landed responses batch by batch into the fact; return the final fact.
+
+    A further call goes on after the last committed batch. Changed landed files
+    could change batches that are already merged, so they start a new fact.
+    """
+    version = input_version(spark, data_dir, ["rent_responses", "geographies"])
+    location = job_dir(spark, data_dir, f"rent_fact_upsert/{version}")
     upsert_batches(spark, data_dir, location)
     return fact_view(spark, data_dir, location)

@@ -12,6 +12,7 @@ that fails or stops at any point leaves the previous tables current.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -193,19 +194,31 @@ def release(tables: dict[str, DataFrame]) -> None:
         df.unpersist()
 
 
-def write_snapshot(spark: SparkSession, location: str, tables: dict[str, DataFrame]) -> str:
-    """Write every table under a new snapshot, then make it current; returns its id."""
+def write_snapshot(spark: SparkSession, location: str, tables: dict[str, DataFrame], inputs: str = "") -> str:
+    """Write every table under a new snapshot, then make it current; returns its id.
+
+    ``inputs`` names the version of the input that the tables were built from.
+    """
     run_id = new_run_id()
     base = f"{location}/snapshots/{run_id}"
     for name, df in tables.items():
         df.write.mode("errorifexists").partitionBy(*PARTITIONS.get(name, [])).parquet(f"{base}/{name}")
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("append").text(f"{location}/finished")
+    spark.createDataFrame([(f"{run_id} {inputs}",)], "run string").coalesce(1).write.mode("append").text(f"{location}/finished")
     return run_id
 
 
 def current_snapshot(spark: SparkSession, location: str) -> str:
     """The newest finished snapshot; ids sort by the time they were made."""
-    return spark.read.text(f"{location}/finished").agg(F.max("value")).first()[0]
+    return spark.read.text(f"{location}/finished").agg(F.max("value")).first()[0].split()[0]
+
+
+def snapshot_of(spark: SparkSession, location: str, inputs: str) -> str | None:
+    """The current snapshot if it was built from this version of the input."""
+    try:
+        newest = spark.read.text(f"{location}/finished").agg(F.max("value")).first()[0].split()
+    except AnalysisException:  # nothing written yet
+        return None
+    return newest[0] if newest[1:] == [inputs] else None
 
 
 def read_snapshot(spark: SparkSession, location: str, name: str, run_id: str | None = None) -> DataFrame:

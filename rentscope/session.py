@@ -8,7 +8,9 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -57,6 +59,37 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/rentscope/{dataset_key(data_dir)}/{job}"
 
 
-def fresh_job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A new, empty output folder for one run of a job."""
-    return f"{job_dir(spark, data_dir, job)}/run-{new_run_id()}"
+def input_files(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+    """Path, size and time of every file of the landed tables; no contents are read."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
+def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """A key that changes when a file of the tables is added, removed or replaced."""
+    files = input_files(spark, data_dir, tables)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+
+
+def stream_dir(spark: SparkSession, data_dir: str, job: str, table: str) -> str:
+    """Folder in which the job's last run over ``table`` goes on.
+
+    A stream reads each file once. New files are therefore left to the same run,
+    but when a file that it has read was replaced or removed, a new run starts.
+    """
+    base = job_dir(spark, data_dir, job)
+    files = input_files(spark, data_dir, [table])
+    try:
+        run = spark.read.text(f"{base}/runs").agg(F.max("value")).first()[0]
+    except AnalysisException:  # no run yet
+        run = None
+    if run:
+        known = spark.read.parquet(f"{base}/{run}/inputs")
+        if known.join(files, files.columns, "left_anti").isEmpty():
+            files.join(known, files.columns, "left_anti").write.mode("append").parquet(f"{base}/{run}/inputs")
+            return f"{base}/{run}"
+    run = new_run_id()
+    files.write.parquet(f"{base}/{run}/inputs")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(f"{base}/runs")
+    return f"{base}/{run}"

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.session import fresh_job_dir
+from rentscope.session import stream_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -100,14 +100,14 @@ def start_hourly_exposures(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def streaming_experiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exposure log; return the final running counts per experiment and arm."""
-    run = fresh_job_dir(spark, data_dir, "experiment_counts")
+    """Stream what has landed of the exposure log since the last call; return the running counts per experiment and arm."""
+    run = stream_dir(spark, data_dir, "experiment_counts", "ab_exposures")
     start_experiment_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint", "ab_exposures.parquet").awaitTermination()
     return latest_updates(spark, f"{run}/out", COUNT_KEY)
 
 
 def streaming_hourly_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exposure log; return the final hourly counts per experiment and arm."""
-    run = fresh_job_dir(spark, data_dir, "hourly_exposures")
+    """Stream what has landed of the exposure log since the last call; return the hourly counts per experiment and arm."""
+    run = stream_dir(spark, data_dir, "hourly_exposures", "ab_exposures")
     start_hourly_exposures(spark, data_dir, f"{run}/out", f"{run}/checkpoint", "ab_exposures.parquet").awaitTermination()
     return latest_updates(spark, f"{run}/out", HOURLY_KEY)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.session import fresh_job_dir, read_table
+from rentscope.session import input_version, read_table, stream_dir
 from rentscope.sources import rent_feed
 
 
@@ -51,8 +51,13 @@ def observations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streaming_rent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed rent responses into an observation table; return what it holds."""
-    run = fresh_job_dir(spark, data_dir, "rent_ingest")
+    """Stream the landed rent responses into an observation table; return what it holds.
+
+    A further call reads only files that have landed since. Changed geographies
+    start a new table, as earlier rows carry the old place attributes.
+    """
+    places = input_version(spark, data_dir, ["geographies"])
+    run = stream_dir(spark, data_dir, f"rent_ingest/{places}", "rent_responses")
     q = start_rent_ingest(
         spark, data_dir, read_table(spark, data_dir, "geographies"), f"{run}/out", f"{run}/checkpoint",
         file_glob="rent_responses.parquet",
