@@ -117,11 +117,11 @@ def exact_quantiles(
             for r in (F.floor(pos), F.ceil(pos)):
                 targets.append(F.struct(r.cast("bigint").alias("rank"), F.col("_qs")[i].alias("lo"), F.col("_qs")[len(probs) + i].alias("hi")))
         windows = stats.select(
-            *by, "n", "vmin", "vmax", F.explode(F.array_distinct(F.array(*targets))).alias("t")
+            *by, "n", "vmin", "vmax", F.explode(F.array(*targets)).alias("t")
         ).select(
             *by, "n", "vmin", "vmax", "t.rank",
             "t.lo", "t.hi",
-        )
+        ).dropDuplicates([*by, "rank"])  # in small groups, quantiles share ranks; either bracket will do
         v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
         inside = (v > lo) & (v < hi)
         counted = (

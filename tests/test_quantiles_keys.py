@@ -57,3 +57,11 @@ def test_dense_rank_nulls_last(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", None), ("c", 5.0), ("d", 7.0), ("e", 1.0)], "k string, m double")
     got = {r.k: r["rank"] for r in dense_rank_desc(df, "m").collect()}
     assert got == {"d": 1, "a": 2, "c": 2, "e": 3, "b": 4}
+
+
+def test_quartiles_of_small_groups_share_ranks(spark):
+    rows = [(size, float(value * value)) for size in range(1, 12) for value in range(size)]
+    got = exact_quantiles(spark.createDataFrame(rows, "size int, v double"), ["size"], "v", [0.25, 0.5, 0.75]).collect()
+    for row in got:
+        assert tuple(row)[2:] == pytest.approx(tuple(np.quantile([v for size, v in rows if size == row.size], [0.25, 0.5, 0.75])))
+    assert len(got) == 11
