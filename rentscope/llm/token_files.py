@@ -28,45 +28,55 @@ class PieceEncoder:
 
     Such a tokenizer always starts a new word at a space or line feed that a
     visible character follows, so the ids of a text are those of its pieces, cut
-    there, one after the other. New pieces go through the tokenizer together, kept
-    apart by one of its special tokens. A text with other uses of the space, or
-    with that special token, is encoded as a whole.
+    there, one after the other. New pieces go through the tokenizer together; each
+    id stands for a known number of bytes, which tells where a piece's ids end. A
+    text with other uses of the space, or with a special token, is encoded as a whole.
     """
 
     line_start = re.compile(r"\n(?=\S)")
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.mark_id, mark = next((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
-        self.mark = mark.content
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile("|".join(re.escape(token.content) for token in added) or r"(?!)")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a vocabulary entry has one character per byte
+        #: The ids of each piece as bytes, or None if its text has to be encoded as a whole.
+        self.recent: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         pieces = [self.line_start.sub(" \n", text).split(" ") for text in texts]
         for some in pieces:
             some[0] = " " + some[0]  # no other piece holds a space, so this marks a text's first one
-        ids = {piece: self.recent.get(piece) or self.older.get(piece) for piece in set().union(*pieces)}
-        new = [piece for piece, found in ids.items() if found is None and self._stands_alone(piece)]
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
-            ids.update(zip(some, self._apart([piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece for piece in some])))
-        self.recent.update((piece, found) for piece, found in ids.items() if found)
-        if len(self.recent) > CACHED_PIECES:
-            self.recent, self.older = {}, self.recent
-        return [self._joined(text, [ids[piece] for piece in some]) for text, some in zip(texts, pieces)]
+        known = self.recent
+        unmet = list(set().union(*pieces).difference(known))
+        known.update(zip(unmet, map(self.older.get, unmet)))
+        new = [piece for piece in unmet if known[piece] is None and self._stands_alone(piece)]
+        for start in range(0, len(new), 512):
+            some = new[start : start + 512]
+            known.update(zip(some, self._apart(some)))
+        known[" "] = b""  # the first piece of a text that starts with a space or line feed, or is empty
+        if len(known) > CACHED_PIECES:
+            self.recent, self.older = {}, known
+        return [self._joined(text, list(map(known.__getitem__, some))) for text, some in zip(texts, pieces)]
 
     def _stands_alone(self, piece: str) -> bool:
         """Whether a piece was cut where the tokenizer starts a word, and holds no special token."""
-        visible = piece[:1] == " " or piece[piece[:1] == "\n" :][:1].strip()
-        return bool(visible) and self.mark not in piece
+        visible = piece[piece[:1] in (" ", "\n") :][:1].strip()
+        return bool(visible) and not self.special.search(piece)
 
     def _apart(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as bytes."""
-        ids = self._whole(self.mark.join(pieces))
-        cuts = np.flatnonzero(ids == self.mark_id) * 4
+        # A text's first piece has no space before it; a line feed, whose id is cut off, starts its word instead.
+        words = ["\n" + piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece for piece in pieces]
+        ids = self._whole("".join(words))
+        ends = np.cumsum([len(word.encode()) for word in words])
+        starts = np.append(0, ends[:-1]) + [piece[0] == " " for piece in pieces]
+        at = np.append(0, np.cumsum(self.id_bytes[ids]))
         raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])]
+        return [raw[4 * a : 4 * b] for a, b in zip(np.searchsorted(at, starts).tolist(), np.searchsorted(at, ends).tolist())]
 
     def _joined(self, text: str, ids: list[bytes | None]) -> np.ndarray:
         return self._whole(text) if None in ids else np.frombuffer(b"".join(ids), np.int32)
