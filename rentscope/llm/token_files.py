@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,21 +21,23 @@ from rentscope.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces after which a worker starts to forget those it has not met since the last time.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 400_000
+#: Marks that often follow a word; those after a letter never share an id with it.
+CLOSING_MARKS = ".,;:!?)\"'"
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of its words.
 
     Such a tokenizer always starts a new word at a space or line feed that a
-    visible character follows, so the ids of a text are those of its pieces, cut
-    there, one after the other. New pieces go through the tokenizer together; each
-    id stands for a known number of bytes, which tells where a piece's ids end. A
-    text with other uses of the space, or with a special token, is encoded as a whole.
+    visible character follows, and at a mark after a letter, so the ids of a text
+    are those of its pieces, cut there, one after the other. Each distinct piece
+    of a batch is looked up once, without its closing marks if it is new. New
+    pieces go through the tokenizer together; each id stands for a known number of
+    bytes, which tells where a piece's ids end. A text with other uses of the
+    space, or with a special token, is encoded as a whole.
     """
 
-    line_start = re.compile(r"\n(?=\S)")
-
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -46,26 +49,66 @@ class PieceEncoder:
         self.recent: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self.line_start.sub(" \n", text).split(" ") for text in texts]
-        for some in pieces:
-            some[0] = " " + some[0]  # no other piece holds a space, so this marks a text's first one
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; there must be one text at least, and no NULL."""
+        cut = pc.split_pattern(pc.replace_substring_regex(texts, r"\n(\S)", " \n\\1"), " ")
+        first = np.asarray(cut.offsets)[:-1]
+        words = cut.values.dictionary_encode()
+        pieces = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        place = np.array(words.indices)
+        place[first] = len(pieces) + np.arange(len(first))
+        pieces += [" " + piece for piece in cut.values.take(pa.array(first)).to_pylist()]  # no other piece holds a space, so this marks a text's first one
+        self._learn([piece for piece in pieces if piece not in self.recent])
+        ids = [self.recent[piece] for piece in pieces]
+        if len(self.recent) > CACHED_PIECES:
+            self.recent, self.older = {}, self.recent
+
+        unknown = np.array([some is None for some in ids])
+        ids = [some or b"" for some in ids]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        by_piece = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        joined = np.asarray(by_piece.take(pa.array(place)).flatten())
+        out = np.split(joined, np.cumsum(np.add.reduceat(sizes[place], first))[:-1])
+        for i in np.flatnonzero(np.logical_or.reduceat(unknown[place], first)).tolist():
+            out[i] = self._whole(texts[i].as_py())
+        return out
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add pieces to the recent ones."""
         known = self.recent
-        unmet = list(set().union(*pieces).difference(known))
-        known.update(zip(unmet, map(self.older.get, unmet)))
-        new = [piece for piece in unmet if known[piece] is None and self._stands_alone(piece)]
+        marked, plain = [], []
+        for piece in self._not_older(pieces):
+            word = piece.rstrip(CLOSING_MARKS)
+            if len(word) < len(piece) and "a" <= word[-1:] <= "z":
+                marked.append((piece, word, " " + piece[len(word) :]))
+            else:
+                plain.append(piece)
+        plain += self._not_older([part for _, *parts in marked for part in parts if part not in known])
+        known.update(dict.fromkeys(plain))
+        new = [piece for piece in dict.fromkeys(plain) if self._stands_alone(piece)]
         for start in range(0, len(new), 512):
             some = new[start : start + 512]
             known.update(zip(some, self._apart(some)))
         known[" "] = b""  # the first piece of a text that starts with a space or line feed, or is empty
-        if len(known) > CACHED_PIECES:
-            self.recent, self.older = {}, known
-        return [self._joined(text, list(map(known.__getitem__, some))) for text, some in zip(texts, pieces)]
+        for piece, word, marks in marked:
+            known[piece] = None if known[word] is None else known[word] + known[marks]
+
+    def _not_older(self, pieces: list[str]) -> list[str]:
+        """Pieces whose ids were not known before either; those of the others become recent again."""
+        new = []
+        for piece in dict.fromkeys(pieces):
+            ids = self.older.get(piece)
+            if ids is None:
+                new.append(piece)
+            else:
+                self.recent[piece] = ids
+        return new
 
     def _stands_alone(self, piece: str) -> bool:
         """Whether a piece was cut where the tokenizer starts a word, and holds no special token."""
-        visible = piece[piece[:1] in (" ", "\n") :][:1].strip()
-        return bool(visible) and not self.special.search(piece)
+        visible = piece[piece[:1] in (" ", "\n") :][:1]
+        return bool(visible) and not visible.isspace() and not self.special.search(piece)
 
     def _apart(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as bytes."""
@@ -78,9 +121,6 @@ class PieceEncoder:
         raw = ids.tobytes()
         return [raw[4 * a : 4 * b] for a, b in zip(np.searchsorted(at, starts).tolist(), np.searchsorted(at, ends).tolist())]
 
-    def _joined(self, text: str, ids: list[bytes | None]) -> np.ndarray:
-        return self._whole(text) if None in ids else np.frombuffer(b"".join(ids), np.int32)
-
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
@@ -117,8 +157,8 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         end = np.array([end_id], np.int32)
-        for batch in small_batches(batches):
-            ids = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
+        for batch in small_batches(batches, 512):
+            ids = encoder.encode(batch.column(1).fill_null(""))
             counts = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
             values = np.concatenate([part for some in ids for part in (some, end)])
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -211,6 +212,6 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
 def test_pieces_are_encoded_like_whole_texts():
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     encoder = token_files.PieceEncoder(open(tokenizer, encoding="utf-8").read())
-    odd = ["", " ", "a  b", " a\n b \n\n c", "x<|endoftext|> y", "\nBar", "a\n\n\nb", "a \nb", "a\t\n\nb", "it's 's", "é\u0085 b", "a\n\n"]
+    odd = ["", " ", "a  b", " a\n b \n\n c", "x<|endoftext|> y", "\nBar", "a\n\n\nb", "a \nb", "a\t\n\nb", "it's 's", "é\u0085 b", "a\n\n", "a. b.\n\nc", "dogs' 's", "\na.", "b!x<|endoftext|>."]
     whole = encoder.tokenizer.encode_batch(odd, add_special_tokens=False)
-    assert [list(ids) for ids in encoder.encode(odd)] == [encoding.ids for encoding in whole]
+    assert [list(ids) for ids in encoder.encode(pa.array(odd))] == [encoding.ids for encoding in whole]
