@@ -72,11 +72,13 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
     hashed = each.where(F.length("key") >= min_chars).select(
         F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"), "doc_id", "line", "n_lines"
     )
+    hashed = written(hashed, "line-hashes")  # finding the ranges takes a pass of its own, which then need not split the texts again
     in_order = hashed.repartitionByRange("high", "low", "doc_id").sortWithinPartitions("high", "low", F.desc("doc_id"), "line")
     found = written(in_order.mapInArrow(_stream_lines(min_docs), "high bigint, low bigint, doc_id bigint, line int, n_lines int, open boolean"), "repeated-lines")
     unsettled = found.where("open")
     spread = unsettled.select("high", "low", "doc_id").distinct().groupBy("high", "low").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
-    settled = unsettled.join(spread.where(F.col("docs") >= min_docs), ["high", "low"]).where("doc_id < last_doc")
+    common = written(spread.where(F.col("docs") >= min_docs), "common-lines")  # on its own, so that the rows of a very common line need not meet in one task
+    settled = unsettled.join(common, ["high", "low"]).where("doc_id < last_doc")
     columns = ["doc_id", "line", "n_lines"]
     lost = found.where("NOT open").select(columns).union(settled.select(columns))
 
