@@ -17,8 +17,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+WORD = r"[\p{L}\p{N}]++"
 KINDS = [*PATTERNS, "term"]
-CONTEXT_CHARS = 80
 
 
 def _luhn(digits: Column) -> Column:
@@ -42,81 +42,93 @@ def _is_valid(kind: Column, value: Column) -> Column:
     )
 
 
-def _matches(kind: str, pattern: Column, key: Column) -> Column:
-    """Matches of a pattern in ``text``, and the pieces before, between and after them; ``key`` tells patterns apart."""
+def _matches(kind: str, pattern: Column) -> Column:
+    """Matches of a pattern in ``text``, and the lengths of the pieces before, between and after them."""
     text = F.col("text")
-    pieces = F.split(text, pattern, -1)
     return F.struct(
         F.lit(kind).alias("kind"),
-        key.alias("key"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"),
-        F.transform(pieces, lambda piece: F.length(piece)).alias("gaps"),
-        F.transform(pieces, lambda piece: F.left(piece, F.lit(CONTEXT_CHARS))).alias("after"),
-        F.transform(pieces, lambda piece: F.right(piece, F.lit(CONTEXT_CHARS))).alias("before"),
+        F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece)).alias("gaps"),
     )
 
 
 def _spans(found: DataFrame) -> DataFrame:
     """One row per match of ``found`` (doc_id, match), with its place in code points."""
     each = found.select("doc_id", "match", F.posexplode("match.values").alias("i", "value"))
-    each = each.select(
-        "doc_id", F.col("match.kind").alias("kind"), F.col("match.key").alias("key"), "i", "value", F.get("match.gaps", F.col("i")).alias("gap"),
-        F.concat_ws(" ", F.get("match.before", F.col("i")), F.get("match.after", F.col("i") + 1)).alias("context"),
-    ).distinct()
+    each = each.select("doc_id", F.col("match.kind").alias("kind"), "i", "value", F.get("match.gaps", F.col("i")).alias("gap")).distinct()
     width = F.length("value")
-    running = F.sum(F.col("gap") + width).over(Window.partitionBy("doc_id", "kind", "key").orderBy("i"))
+    running = F.sum(F.col("gap") + width).over(Window.partitionBy("doc_id", "kind").orderBy("i"))
     return each.withColumn("end", running.cast("bigint")).withColumn("start", F.col("end") - width)
 
 
 def find_direct(docs: DataFrame) -> DataFrame:
     """Personal data that its form gives away: e-mail and IP addresses, card and phone numbers.
 
-    Returns ``doc_id, kind, start, end, value, context``, with ends exclusive.
+    Returns ``doc_id, kind, start, end, value``, with ends exclusive.
     Matches of a kind do not overlap; one that is no valid address or number is
     dropped. Rows that repeat count once, and a NULL text counts as empty.
     """
     likely = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
-    kinds = [F.when(likely.get(kind, F.col("text").rlike("[0-9]")), _matches(kind, F.lit(pattern), F.lit(kind))) for kind, pattern in PATTERNS.items()]
+    kinds = [F.when(likely.get(kind, F.col("text").rlike("[0-9]")), _matches(kind, F.lit(pattern))) for kind, pattern in PATTERNS.items()]
     found = docs.select("doc_id", "text").select("doc_id", F.explode(F.array(*kinds)).alias("match")).where(F.size("match.values") > 0)
     spans = _spans(found)
-    return spans.where(_is_valid(F.col("kind"), F.col("value"))).select("doc_id", "kind", "start", "end", "value", "context")
+    return spans.where(_is_valid(F.col("kind"), F.col("value"))).select("doc_id", "kind", "start", "end", "value")
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{3,}+"), F.lit(0)))
+    """Distinct words, whatever their case."""
+    return F.array_distinct(F.transform(_words(text), lambda word: F.lower(word)))
 
 
-def revealing_terms(docs: DataFrame, direct: DataFrame, disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
+def revealing_terms(docs: DataFrame, direct: DataFrame, disclosure: float = 0.8) -> DataFrame:
     """Words that disclose a protected value to whoever knows the corpus.
 
     A word's disclosure of a value is their pointwise mutual information over the
-    information content of the value: 1 if the word stands nowhere but beside
-    the value, 0 if the two are independent. Words from ``disclosure`` on are
-    returned as ``term, kind``. They must stand beside the value in at least
-    ``min_contexts`` different contexts; copies of a passage are one context.
-    Frequencies of words count all documents.
+    information content of the value: 1 if the word stands in no document but
+    those with the value, 0 if the two are independent. Words from ``disclosure``
+    on are returned as ``term, kind``. Documents are counted whole, copies too.
+
+    Mutual information overrates rare words: a word that occurs once always seems
+    tied to all that its document holds. So it counts only where chance does not
+    explain it, that is, where fewer than one word of the whole vocabulary would be
+    expected to share so many documents with the value (Chernoff's bound).
     """
-    beside = direct.select("kind", "value", F.xxhash64("context").alias("place"), F.explode(_terms(F.col("context"))).alias("term")).distinct()
-    pairs = beside.groupBy("kind", "value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts)
-    values = direct.groupBy("kind", "value").agg(F.countDistinct("context").alias("contexts"))
-    pairs = written(pairs.join(values, ["kind", "value"]), "term-pairs")
     words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    total = F.lit(float(docs.count()))
-    shared = F.log2(total * F.col("together") / (F.greatest("documents", "together") * F.col("contexts")))
-    ratio = shared / F.greatest(F.log2(total / F.col("contexts")), F.lit(1e-9))
-    return pairs.join(frequency, "term").where(ratio >= disclosure).groupBy("term").agg(F.min("kind").alias("kind"))
-
-
-def find_personal_data(docs: DataFrame, disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
+    frequency = written(words.groupBy("term").agg(F.count("*").alias("documents")), "word-frequencies")
+    total, vocabulary = F.lit(float(docs.count())), F.lit(float(frequency.count()))
+
+    def beyond_chance(together: Column, documents: Column) -> Column:
+        expected = documents * F.col("holders") / total
+        return together * F.ln(together / expected) - together + expected > F.ln(vocabulary)
+
+    held = direct.select("doc_id", "kind", "value").distinct()
+    values = held.groupBy("kind", "value").agg(F.count("*").alias("holders"))
+    # The same condition with the fewest documents that a word can have leaves out only what fails it anyway.
+    values = values.where(beyond_chance(F.col("holders"), F.col("holders")))
+    held = written(held.join(values, ["kind", "value"]), "shared-values")
+    beside = docs.join(held.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).distinct()
+    pairs = beside.join(held, "doc_id").groupBy("kind", "value", "holders", "term").agg(F.count("*").alias("together"))
+    pairs = written(pairs.where(beyond_chance(F.col("together"), F.col("together"))), "term-pairs")
+    shared = F.log2(total * F.col("together") / (F.col("documents") * F.col("holders")))
+    ratio = shared / F.greatest(F.log2(total / F.col("holders")), F.lit(1e-9))
+    found = pairs.join(frequency, "term").where((ratio >= disclosure) & beyond_chance(F.col("together"), F.col("documents")))
+    return found.groupBy("term").agg(F.min("kind").alias("kind"))
+
+
+def find_personal_data(docs: DataFrame, disclosure: float = 0.8) -> DataFrame:
     """All spans of :func:`find_direct`, and every occurrence of :func:`revealing_terms` as kind ``term``."""
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     direct = written(find_direct(docs), "direct-spans")
-    terms = written(revealing_terms(docs, direct, disclosure, min_contexts), "revealing-terms")
-    holders = docs.select("doc_id", "text", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), F.col("term"), F.lit(r"(?![\p{L}\p{N}])"))
-    places = _spans(holders.select("doc_id", _matches("term", pattern, F.col("term")).alias("match")))
-    return direct.select("doc_id", "kind", "start", "end", "value").union(places.select("doc_id", "kind", "start", "end", "value"))
+    terms = written(revealing_terms(docs, direct, disclosure).select("term"), "revealing-terms")
+    words = docs.select("doc_id", F.explode(_words(F.col("text"))).alias("word")).join(terms, F.lower("word") == F.col("term"))
+    spellings = written(words.groupBy("doc_id").agg(F.array_join(F.collect_set("word"), "|").alias("spellings")), "term-spellings")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("spellings"), F.lit(r")(?![\p{L}\p{N}])"))
+    places = _spans(docs.join(spellings, "doc_id").select("doc_id", _matches("term", pattern).alias("match")))
+    return direct.union(places.select("doc_id", "kind", "start", "end", "value"))
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:

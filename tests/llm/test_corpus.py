@@ -178,6 +178,19 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[10] == " was here" and clean[11] == "ip [IP] and 999.1.1.1 call [PHONE] card [CARD]" and clean[12] is None
 
 
+def test_names_reveal_an_address_wherever_they_stand_with_it(spark):
+    # All names and addresses are made up for this test.
+    far = "some more words " * 20
+    rows = [(i, f"{far} Qo {far} same footer: vexley, x.y@mail.example.com") for i in range(4)]
+    rows += [(10 + i, f"mirabo {far} p.q@mail.example.com {'now' if i else 'then'}") for i in range(2)]
+    rows += [(20, "vexley and qo met mirabo"), (21, "onlyhere r.s@mail.example.com")]
+    rows += [(30 + i, f"some more words of the same mail, example.com, now and then a footer{i} footer") for i in range(200)]
+    spans = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).where("kind = 'term'")
+    found = {(r.doc_id, r.value, r.start) for r in spans.collect()}
+    assert {(20, "vexley", 0), (20, "qo", 11), (20, "mirabo", 18), (0, "Qo", len(far) + 1)} <= found
+    assert not {value for _, value, _ in found} & {"onlyhere", "some", "footer", "mail"}
+
+
 def test_quality_model_on_unseen_documents(spark):
     random = np.random.default_rng(1)
     syllables = ["ba", "ke", "lo", "mi", "tu", "ra"]
