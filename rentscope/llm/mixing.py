@@ -13,90 +13,68 @@ from pyspark.sql import functions as F
 from rentscope.session import read_table
 
 BLOCK_CHARS = 100_000
-PERIOD = 1000
 
 
-def fair_pattern(shares: dict[str, int]) -> list[str]:
-    """One period of slots in which each source gets its share of them, evenly spread.
+def fair_pattern(blocks: dict[str, int], weights: dict[str, float] | None = None) -> np.ndarray:
+    """The source of every slot, so that each source keeps its share until its blocks run out.
 
-    With ``n`` slots in all, block ``j`` of a source with share ``s`` is released
-    at ``floor(j * n / s)`` and due by ``ceil((j + 1) * n / s)``. Each slot takes
-    the released block that is due first. After any number of slots every source
-    then is less than one block away from its exact share.
+    Think of all sources as flowing at once, in proportion to their ``weights``
+    (by default their blocks); when one runs dry, the others share on. A block is
+    released in the slot in which it starts to flow and due in the one in which it
+    ends. Each slot takes the released block that is due first. After any number of
+    slots every source then is less than one block away from its exact share.
     """
-    n = sum(shares.values())
-    waiting = [(0, -(-n // share), source, 0) for source, share in sorted(shares.items()) if share]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    pattern = []
-    for slot in range(n):
-        while waiting and waiting[0][0] <= slot:
-            _, due, source, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, j))
-        _, source, j = heapq.heappop(ready)
-        pattern.append(source)
-        if j + 1 < shares[source]:
-            heapq.heappush(waiting, ((j + 1) * n // shares[source], -(-(j + 2) * n // shares[source]), source, j + 1))
-    return pattern
-
-
-def _shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole shares of a period, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    exact = {source: weight / total * (period - len(weights)) for source, weight in weights.items()}
-    shares = {source: 1 + int(share) for source, share in exact.items()}
-    rest = sorted(exact, key=lambda source: (int(exact[source]) - exact[source], source))
-    for source in rest[: period - sum(shares.values())]:
-        shares[source] += 1
-    return shares
+    names = sorted(source for source, n in blocks.items() if n > 0)
+    count = np.array([blocks[source] for source in names], np.int64)
+    weight = np.array([(weights or blocks)[source] for source in names], float)
+    dry = count / weight
+    order = np.argsort(dry)
+    emptied = np.append(0, np.cumsum(count[order]))
+    flowing = np.append(np.cumsum(weight[order][::-1])[::-1], 0)
+
+    source = np.repeat(np.arange(len(names)), count)
+    number = np.arange(len(source)) - np.repeat(np.cumsum(count) - count, count)
+    start = number / weight[source]
+    gone = np.searchsorted(dry[order], start, side="right")
+    release = np.floor(emptied[gone] + start * flowing[gone] + 1e-6)  # a rounding error must not release a block a slot early
+    by_due = np.lexsort((source, (number + 1) / weight[source]))
+    rank = np.empty_like(by_due)
+    rank[by_due] = np.arange(len(by_due))
+
+    by_release = np.argsort(release, kind="stable")
+    released = np.searchsorted(release[by_release], np.arange(len(source)), side="right").tolist()
+    waiting, ready, taken, done = rank[by_release].tolist(), [], [], 0
+    for upto in released:
+        while done < upto or not ready:
+            heapq.heappush(ready, waiting[done])
+            done += 1
+        taken.append(heapq.heappop(ready))
+    return np.array(names, object)[source[by_due[np.array(taken, np.int64)]]]
 
 
 @dataclass
-class Phase:
-    """Slots from ``start`` on; per source its first block and the slots of its blocks in each period."""
+class Phases:
+    """The slots of all blocks, source by source, and where in ``slots`` each source begins."""
 
-    start: int
     first: dict[str, int]
-    offsets: dict[str, np.ndarray]
+    slots: np.ndarray
 
 
-def plan_phases(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[Phase]:
+def plan_phases(blocks: dict[str, int], weights: dict[str, float]) -> Phases:
     """Plan slots for all blocks of all sources.
 
-    The pattern repeats until a source runs out; the others then share on in
-    proportion to their weights, so there are at most as many phases as sources.
     Sources without a positive weight follow last, in proportion to their size.
     """
-    left, done, start, phases = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or {s: float(n) for s, n in left.items()}
-        if len(active) > period // 2:
-            raise ValueError(f"{len(active)} sources need a period of at least {2 * len(active)} slots")
-        shares = _shares(active, period)
-        pattern = np.array(fair_pattern(shares), dtype=object)
-        offsets = {s: np.flatnonzero(pattern == s) for s in active}
-        end = min(left[s] // shares[s] * period + int(offsets[s][left[s] % shares[s]]) for s in active)
-        phases.append(Phase(start, {s: done[s] for s in active}, offsets))
-        for s in active:
-            taken = end // period * shares[s] + int(np.searchsorted(offsets[s], end % period))
-            done[s] += taken
-            left[s] -= taken
-        left = {s: n for s, n in left.items() if n}
-        start += end
-    return phases
-
-
-def slots_of(phases: list[Phase], source: str, blocks: np.ndarray, period: int = PERIOD) -> np.ndarray:
-    """The slot of each given block of one source."""
-    own = [phase for phase in phases if source in phase.first]
-    out = np.zeros(len(blocks), np.int64)
-    which = np.searchsorted([phase.first[source] for phase in own], blocks, side="right") - 1
-    for number, phase in enumerate(own):
-        here = which == number
-        offsets = phase.offsets[source]
-        turn, place = np.divmod(blocks[here] - phase.first[source], len(offsets))
-        out[here] = phase.start + turn * period + offsets[place]
-    return out
+    weighted = {source: n for source, n in blocks.items() if weights.get(source, 0) > 0}
+    rest = {source: n for source, n in blocks.items() if source not in weighted}
+    codes, names = pd.factorize(np.concatenate([fair_pattern(weighted, weights), fair_pattern(rest)]))
+    counts = np.bincount(codes, minlength=len(names))
+    return Phases(dict(zip(names, (np.cumsum(counts) - counts).tolist())), np.argsort(codes, kind="stable"))
+
+
+def slots_of(phases: Phases, source: str | pd.Series, blocks: np.ndarray) -> np.ndarray:
+    """The slot of each given block, of one source or of a source each."""
+    return phases.slots[pd.Series(source).map(phases.first).to_numpy(np.int64) + blocks]
 
 
 def smoothed_weights(sizes: dict[str, int], exponent: float = 0.7) -> dict[str, float]:
@@ -105,7 +83,7 @@ def smoothed_weights(sizes: dict[str, int], exponent: float = 0.7) -> dict[str,
 
 
 def schedule_documents(
-    docs: DataFrame, columns: list[str], weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS, period: int = PERIOD
+    docs: DataFrame, columns: list[str], weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """Give every document a place in a mix of its sources.
 
@@ -119,7 +97,7 @@ def schedule_documents(
     Each source is shuffled by a hash of the id and cut into blocks of
     ``block_chars``. Running lengths are summed in many buckets per source, so a
     source that holds most rows is no bottleneck; only the total length of each
-    source comes to the driver. Weights are rounded to 1/``period``.
+    source comes to the driver, which plans one number per block.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -131,14 +109,11 @@ def schedule_documents(
     ).withColumn("bucket", F.pmod(F.col("shuffled"), F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("total"))
     sizes = {source: total for source, total in sums.groupBy("source").agg(F.sum("total")).collect()}
-    phases = plan_phases({s: -(-size // block_chars) for s, size in sizes.items()}, weights or smoothed_weights(sizes), period)
+    phases = plan_phases({s: -(-size // block_chars) for s, size in sizes.items()}, weights or smoothed_weights(sizes))
 
     @F.pandas_udf("bigint")
     def slot(source: pd.Series, block: pd.Series) -> pd.Series:
-        out = pd.Series(0, index=source.index, dtype="int64")
-        for name, some in block.groupby(source):
-            out[some.index] = slots_of(phases, name, some.to_numpy(), period)
-        return out
+        return pd.Series(slots_of(phases, source, block.to_numpy()))
 
     before = F.sum("total").over(Window.partitionBy("source").orderBy("bucket")) - F.col("total")
     offsets = sums.select("source", "bucket", before.alias("before"))

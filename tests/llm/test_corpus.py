@@ -162,6 +162,20 @@ def test_mix_keeps_every_document_and_slot(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"a": 203.4, **{f"s{i}": 41.93 for i in range(19)}}, {"a": 1, "b": 0.0005}, {f"s{i}": 1 + i % 7 for i in range(1200)}])
+def test_mix_stays_within_a_block_of_unrounded_weights(weights):
+    total = sum(weights.values())
+    blocks = {source: 20 + int(20_000 * weight / total) for source, weight in weights.items()}
+    phases = mixing.plan_phases(blocks, weights)
+    slots = {source: mixing.slots_of(phases, source, np.arange(n)) for source, n in blocks.items()}
+    assert sorted(np.concatenate(list(slots.values()))) == list(range(sum(blocks.values())))
+    shared = min(n / weights[source] for source, n in blocks.items()) * total  # until the first source runs out
+    for source, taken in slots.items():
+        taken, target = taken[taken < int(shared)], weights[source] / total
+        number = np.arange(len(taken))
+        assert (number + 1 - (taken + 1) * target < 1.001).all() and (taken * target - number < 1.001).all()
+
+
 def test_personal_data_and_revealing_terms(spark):
     # All names, addresses and numbers are made up for this test.
     rows = [(i, f"{pad} write to zorblax at a.b@mail.example.com {pad} today") for i, pad in enumerate(["red", "green", "blue", "grey"])]
