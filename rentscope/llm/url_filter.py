@@ -87,7 +87,7 @@ def merged_branches(templates: DataFrame) -> DataFrame:
         share = F.try_divide("_all_bad", "_all")
         error = F.sqrt(F.try_divide(share * (1 - share), F.col("_n")))
         alike = F.abs(F.try_divide("_bad", "_n") - share) <= LIKENESS * error  # NULL, so not alike, without labels
-        merged = merged.withColumn("merged", F.when(alike, F.col("_others")).otherwise(F.col("merged")))
+        merged = merged.withColumn("merged", F.when(alike & (F.col("_all") > F.col("_n")), F.col("_others")).otherwise(F.col("merged")))
         merged = merged.drop("_others", "_n", "_bad", "_all", "_all_bad")
     return merged
 
