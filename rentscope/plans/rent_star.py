@@ -86,13 +86,8 @@ def star_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
-    """Dimensions, fact and mart from the refresh rows (ids assigned, nothing written).
-
-    The rows feed three tables, so they are persisted once instead of parsing
-    the landed bodies three times.
-    """
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    dim_city = W.conform_city(W.city_dimension(rows))
+    """Dimensions, fact and mart from the refresh rows (ids assigned, nothing written)."""
+    dim_city = W.city_dimension(rows)
     dim_time = W.time_dimension(rows)
     dim_type = W.property_type_dimension(spark)
     keyed = (
@@ -116,8 +111,10 @@ def build_star(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def star_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    checks = W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
+def star_checks(tables: dict[str, DataFrame], geographies: DataFrame) -> DataFrame:
+    """All rules of the star. Places are compared before equal ones become one city."""
+    checks = [C.check_unique(geographies, "geographies", ["city_name", "province_code"])]
+    checks += W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
     checks += W.fact_checks(tables["fact_rent"], tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
     return C.violations_of(checks)
 
@@ -130,12 +127,14 @@ def refresh(spark: SparkSession, data_dir: str, location: str) -> str:
     place, unit and year. Returns the new snapshot id.
     """
     inputs = input_version(spark, data_dir, INPUTS)
-    tables = W.materialize(build_star(spark, star_rows(spark, data_dir)))
+    # Three tables are built from the rows, so the landed bodies are parsed once for all.
+    rows = star_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = W.materialize(build_star(spark, rows))
     try:
-        C.assert_no_violations(star_checks(tables))
+        C.assert_no_violations(star_checks(tables, read_table(spark, data_dir, "geographies")))
         return W.write_snapshot(spark, location, tables, inputs)
     finally:
-        W.release(tables)
+        W.release({**tables, "rows": rows})
 
 
 def returned_rows(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:

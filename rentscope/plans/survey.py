@@ -101,6 +101,11 @@ def _vacancy_too_large() -> F.Column:
     return F.col("vacancy_rate").isNotNull() & ~F.isnan("vacancy_rate") & F.coalesce(F.abs(stored) >= 1000, F.lit(True))
 
 
+def _rent_too_large() -> F.Column:
+    """Whether the fact's column cannot hold the rent."""
+    return F.col("avg_rent_cad").isNotNull() & F.col("avg_rent_cad").try_cast(DecimalType(10, 2)).isNull()
+
+
 def _valid_month() -> F.Column:
     return F.col("month").between(1, 12)
 
@@ -170,8 +175,9 @@ def screened_rows(s: DataFrame) -> DataFrame:
     """Survey rows after de-duplication, each with the first rule it breaks (or NULL).
 
     Rules, in order: month outside 1-12, province code over 2 characters,
-    absolute vacancy of 1000 or more, unknown unit type, a place key with more
-    than one attribute set, and a fact key shared with another remaining row.
+    absolute vacancy of 1000 or more, a rent that the fact cannot hold, unknown
+    unit type, a place key with more than one attribute set, and a fact key
+    shared with another remaining row.
     """
     d = s.dropDuplicates().withColumn("avg_rent_cad", nan_to_null(F.col("avg_rent_cad"))).withColumn(
         "vacancy_rate", nan_to_null(F.col("vacancy_rate"))
@@ -186,6 +192,7 @@ def screened_rows(s: DataFrame) -> DataFrame:
         F.when(~_valid_month(), F.lit("month_range"))
         .when(F.length("province_code") > 2, F.lit("province_code_length"))
         .when(_vacancy_too_large(), F.lit("vacancy_range"))
+        .when(_rent_too_large(), F.lit("rent_range"))
         .when(~F.col("property_type").isin(TYPE_NAMES), F.lit("unknown_property_type"))
         .when(F.col("__ambiguous"), F.lit("ambiguous_place"))
     )
@@ -217,12 +224,11 @@ def fact_form(ok: DataFrame) -> DataFrame:
 LOAD_COLUMNS = ["city_name", "province_code", "year", "month", "type_name", "avg_rent_cad", "vacancy_rate", "data_source"]
 
 
-def survey_star_tables(spark: SparkSession, s: DataFrame, geographies: DataFrame) -> dict[str, DataFrame]:
+def survey_star_tables(spark: SparkSession, screened: DataFrame, geographies: DataFrame) -> dict[str, DataFrame]:
     """Dimensions, fact and quarantine of one survey load (nothing written)."""
-    screened = screened_rows(s).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = screened.where(F.col("reject_reason").isNotNull())
     accepted = fact_form(screened.where(F.col("reject_reason").isNull()))
-    dim_city = W.conform_city(city_dimension_of(accepted, geographies))
+    dim_city = city_dimension_of(accepted, geographies)
     dim_time = W.time_dimension(accepted)
     dim_type = W.property_type_dimension(spark)
     keyed = (
@@ -249,14 +255,15 @@ def survey_star_tables(spark: SparkSession, s: DataFrame, geographies: DataFrame
 
 def load_survey(spark: SparkSession, data_dir: str, location: str) -> str:
     """Load the survey into a new star snapshot, quarantining broken rows; returns its id."""
-    tables = W.materialize(survey_star_tables(spark, survey(spark, data_dir), read_table(spark, data_dir, "geographies")))
+    screened = screened_rows(survey(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = W.materialize(survey_star_tables(spark, screened, read_table(spark, data_dir, "geographies")))
     try:
         checks = W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
         checks += W.fact_checks(tables["fact_rent"], tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
         C.assert_no_violations(C.violations_of(checks))
         return W.write_snapshot(spark, location, tables)
     finally:
-        W.release(tables)
+        W.release({**tables, "screened": screened})
 
 
 def monthly_survey_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from rentscope.operators import constraints as C
 from rentscope.operators.keys import with_dense_ids
 from rentscope.session import new_run_id
+from rentscope.storage import conformed, read_stored, write_stored
 
 # Unit types of the warehouse, with their descriptions, in id order.
 PROPERTY_TYPES = [
@@ -92,6 +93,23 @@ SCHEMAS = {
             StructField("avg_policy_rate", DoubleType()),
         ]
     ),
+    "quarantine": StructType(
+        [
+            StructField("city_name", StringType()),
+            StructField("province", StringType()),
+            StructField("province_code", StringType()),
+            StructField("population", IntegerType()),
+            StructField("latitude", DoubleType()),
+            StructField("longitude", DoubleType()),
+            StructField("year", IntegerType()),
+            StructField("month", IntegerType()),
+            StructField("property_type", StringType()),
+            StructField("avg_rent_cad", DoubleType()),
+            StructField("vacancy_rate", DoubleType()),
+            StructField("data_source", StringType()),
+            StructField("reject_reason", StringType(), False),
+        ]
+    ),
 }
 
 
@@ -136,16 +154,6 @@ def time_dimension(periods: DataFrame) -> DataFrame:
     )
 
 
-def conform_city(dim_city: DataFrame) -> DataFrame:
-    """Cast the city dimension to its declared column types."""
-    return dim_city.select(
-        "city_id", "city_name", "province", "province_code", F.col("population").cast("int"),
-        F.col("latitude").try_cast(DecimalType(9, 6)).alias("latitude"),
-        F.col("longitude").try_cast(DecimalType(9, 6)).alias("longitude"),
-        F.col("treatment_group").cast("int"),
-    )
-
-
 def dimension_checks(dim_city: DataFrame, dim_time: DataFrame, dim_type: DataFrame) -> list[DataFrame]:
     """NOT NULL, length, range and unique rules of the three dimensions."""
     return [
@@ -181,12 +189,8 @@ def fact_checks(fact: DataFrame, dim_city: DataFrame, dim_time: DataFrame, dim_t
 
 
 def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Persist each built table once so checks and the write reuse it."""
-    out = {}
-    for name, df in tables.items():
-        out[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out[name].count()
-    return out
+    """Bring each built table into its declared form and cache it; the checks fill the caches that the write reads."""
+    return {name: conformed(df, SCHEMAS[name], name).persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
 
 
 def release(tables: dict[str, DataFrame]) -> None:
@@ -202,7 +206,7 @@ def write_snapshot(spark: SparkSession, location: str, tables: dict[str, DataFra
     run_id = new_run_id()
     base = f"{location}/snapshots/{run_id}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").partitionBy(*PARTITIONS.get(name, [])).parquet(f"{base}/{name}")
+        write_stored(df, f"{base}/{name}", SCHEMAS[name], PARTITIONS.get(name, []))
     spark.createDataFrame([(f"{run_id} {inputs}",)], "run string").coalesce(1).write.mode("append").text(f"{location}/finished")
     return run_id
 
@@ -223,4 +227,4 @@ def snapshot_of(spark: SparkSession, location: str, inputs: str) -> str | None:
 
 def read_snapshot(spark: SparkSession, location: str, name: str, run_id: str | None = None) -> DataFrame:
     run_id = run_id or current_snapshot(spark, location)
-    return spark.read.parquet(f"{location}/snapshots/{run_id}/{name}")
+    return read_stored(spark, f"{location}/snapshots/{run_id}/{name}", SCHEMAS[name])

@@ -17,7 +17,19 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A landed Parquet table as a stream of its files; ``path`` is one file or a folder of part files."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,7 +73,7 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def input_files(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
     """Path, size and time of every file of the landed tables; no contents are read."""
-    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables]
+    paths = [table_path(data_dir, name) for name in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     return files.select("path", "length", "modificationTime")
 

@@ -19,6 +19,9 @@ from rentscope.functions.rounding import round_half_even
 
 RATE_BODY = StructType([StructField("observations", ArrayType(MapType(StringType(), StringType())))])
 
+#: A decimal number; casts to double also take type suffixes such as ``1.5d``.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Keep the row with the largest ``order`` tuple per ``key`` (partial aggregate)."""
@@ -49,7 +52,7 @@ def series_observations(
     text = F.get_json_object(F.col("o")[series_id], "$.v")
     day = F.try_to_date(F.col("o")["d"], "yyyy-MM-dd")
     in_range = day.between(F.lit(start), F.lit(end))
-    num = text.try_cast("double")
+    num = F.when(text.rlike(NUMBER), text.try_cast("double"))
     bad_value = num.isNull() | F.isnan(num) | (F.abs(num) == F.lit(float("inf")))
     # Raised in a filter, which stays in the plan also where only dates or rows are asked for.
     is_number = F.when(bad_value, F.raise_error(F.concat(F.lit("non-numeric rate on "), F.coalesce(F.col("o")["d"], F.lit("?")))).cast("boolean")).otherwise(True)

@@ -66,8 +66,13 @@ def unit_name(unit_id) -> F.Column:
 
 
 def array_body(body: F.Column) -> F.Column:
-    """The body if it is one JSON array and nothing else, otherwise NULL."""
-    return F.when(body.rlike(r"(?s)^\s*\[.*\]\s*$") & F.json_array_length(body).isNotNull(), body)
+    """The body if it is one JSON array and nothing else, otherwise NULL.
+
+    Spark's JSON functions ignore what follows the first value. So the body is
+    made the first entry of an array and must be followed by the second.
+    """
+    followed = F.concat(F.lit("["), body, F.lit(',"end of body"]'))
+    return F.when(body.rlike(r"^\s*\[") & (F.get_json_object(followed, "$[1]") == "end of body"), body)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

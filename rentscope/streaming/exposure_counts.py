@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.session import stream_dir
+from rentscope.session import stream_dir, stream_table, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -27,12 +27,9 @@ COUNT_KEY = ["experiment_id", "arm"]
 HOURLY_KEY = ["experiment_id", "arm", "window_start"]
 
 
-def exposure_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir).where(F.col("arm").isin("A", "B"))
+def exposure_stream(spark: SparkSession, landed: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The exposures of both arms as they land in the table at ``landed``."""
+    return stream_table(spark, landed, files_per_trigger).where(F.col("arm").isin("A", "B"))
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -58,10 +55,10 @@ def latest_updates(spark: SparkSession, out_dir: str, key: list[str]) -> DataFra
     return best.select(*key, *[F.col(f"u.{c}").alias(c) for c in values])
 
 
-def start_experiment_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None):
+def start_experiment_counts(spark: SparkSession, landed: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None):
     """Running exposures, conversions and missing conversion flags per experiment and arm."""
     _use_rocksdb(spark)
-    units = exposure_stream(spark, landing_dir, file_glob, files_per_trigger).dropDuplicates(["exposure_id"])
+    units = exposure_stream(spark, landed, files_per_trigger).dropDuplicates(["exposure_id"])
     counts = units.groupBy(*COUNT_KEY).agg(
         F.count(F.lit(1)).alias("exposures"),
         F.count_if(F.col("converted") == 1).alias("conversions"),
@@ -78,11 +75,11 @@ def event_time_utc(ntz: str) -> F.Column:
     )
 
 
-def start_hourly_exposures(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None):
+def start_hourly_exposures(spark: SparkSession, landed: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None):
     """Exposures and conversions per experiment, arm and clock hour of ``logged_at``."""
     _use_rocksdb(spark)
     units = (
-        exposure_stream(spark, landing_dir, file_glob, files_per_trigger)
+        exposure_stream(spark, landed, files_per_trigger)
         .withColumn("event_time", event_time_utc("logged_at"))
         .withWatermark("event_time", LATENESS)
         .dropDuplicatesWithinWatermark(["exposure_id"])
@@ -102,12 +99,12 @@ def start_hourly_exposures(spark: SparkSession, landing_dir: str, out_dir: str,
 def streaming_experiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream what has landed of the exposure log since the last call; return the running counts per experiment and arm."""
     run = stream_dir(spark, data_dir, "experiment_counts", "ab_exposures")
-    start_experiment_counts(spark, data_dir, f"{run}/out", f"{run}/checkpoint", "ab_exposures.parquet").awaitTermination()
+    start_experiment_counts(spark, table_path(data_dir, "ab_exposures"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return latest_updates(spark, f"{run}/out", COUNT_KEY)
 
 
 def streaming_hourly_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream what has landed of the exposure log since the last call; return the hourly counts per experiment and arm."""
     run = stream_dir(spark, data_dir, "hourly_exposures", "ab_exposures")
-    start_hourly_exposures(spark, data_dir, f"{run}/out", f"{run}/checkpoint", "ab_exposures.parquet").awaitTermination()
+    start_hourly_exposures(spark, table_path(data_dir, "ab_exposures"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return latest_updates(spark, f"{run}/out", HOURLY_KEY)

@@ -1,6 +1,6 @@
 """Continuous ingest of landed rent responses with exactly-once output.
 
-A file stream over the landing folder feeds ``foreachBatch``; each micro-batch
+A file stream over the landed table feeds ``foreachBatch``; each micro-batch
 writes its observations and its rejected responses under a folder named by
 the batch id, with overwrite, so a batch replayed after a restart replaces
 its own output instead of duplicating it. Progress lives in the checkpoint.
@@ -11,25 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.session import input_version, read_table, stream_dir
+from rentscope.session import input_version, read_table, stream_dir, stream_table, table_path
 from rentscope.sources import rent_feed
 
 
 def start_rent_ingest(
     spark: SparkSession,
-    landing_dir: str,
+    landed: str,
     geographies: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
     files_per_trigger: int | None = None,
 ):
-    """Start the ingest stream; it stops when the data present at start is processed."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    """Start the ingest of the table at ``landed``; it stops when the data present at start is processed."""
+    stream = stream_table(spark, landed, files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -59,8 +54,7 @@ def streaming_rent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     places = input_version(spark, data_dir, ["geographies"])
     run = stream_dir(spark, data_dir, f"rent_ingest/{places}", "rent_responses")
     q = start_rent_ingest(
-        spark, data_dir, read_table(spark, data_dir, "geographies"), f"{run}/out", f"{run}/checkpoint",
-        file_glob="rent_responses.parquet",
+        spark, table_path(data_dir, "rent_responses"), read_table(spark, data_dir, "geographies"), f"{run}/out", f"{run}/checkpoint",
     )
     q.awaitTermination()
     return observations(spark, f"{run}/out").select(

@@ -59,18 +59,20 @@ EXPOSURE_ROWS = [
 ]
 
 
-def write(spark, folder: str) -> str:
+def write(spark, folder: str, places=PLACES, responses=None, survey=SURVEY_ROWS) -> str:
     """Write all tables to ``folder`` and return it."""
+    if responses is None:
+        responses = [response(geo, geo, rents) for geo, rents in RENTS.items()]
     rates = [
         (year, "V80001", f"V80001/{year}", dt.datetime(2025, 1, 1), 200,
          json.dumps({"observations": [{"d": f"{year}-03-0{day}", "V80001": {"v": rate}} for day, rate in enumerate(values, 1)]}))
         for year, values in RATES.items()
     ]
     tables = {
-        "geographies": (PLACES, GEOGRAPHIES),
-        "rent_responses": ([response(geo, geo, rents) for geo, rents in RENTS.items()], RESPONSES),
+        "geographies": (places, GEOGRAPHIES),
+        "rent_responses": (responses, RESPONSES),
         "rate_responses": (rates, RATE_RESPONSES),
-        "rent_survey": (SURVEY_ROWS, SURVEY),
+        "rent_survey": (survey, SURVEY),
         "ab_exposures": (EXPOSURE_ROWS, EXPOSURES),
     }
     for name, (rows, schema) in tables.items():

@@ -15,7 +15,7 @@ from rentscope.sources import rates, rent_feed, sinks
 POINT = {"status": "SUCCESS", "object": {"vectorDataPoint": [{"refPer": "2019-01-01", "value": 1.0}]}}
 
 
-@pytest.mark.parametrize("body", [json.dumps(POINT), json.dumps([POINT]) + " and more"])
+@pytest.mark.parametrize("body", [json.dumps(POINT), *(json.dumps([POINT]) + more for more in (" and more", " [1]", ", 1", "]", ",2]", "],[1"))])
 def test_only_one_whole_array_is_a_body(spark, body):
     row = (1, "1.3.1.0.0.0.0.0.0.0", 1, 1, dt.datetime(2025, 2, 1), 200, body)
     landed = spark.createDataFrame([row], "request_id long, coordinate string, geo_id long, unit_id int, fetched_at timestamp_ntz, http_status int, body string")
@@ -23,8 +23,9 @@ def test_only_one_whole_array_is_a_body(spark, body):
     assert rent_feed.response_rejects(landed).first().reason == "not_json"
 
 
-def test_bad_rate_fails_a_mere_count(spark):
-    body = json.dumps({"observations": [{"d": "2019-01-02", "V80001": {"v": "n/a"}}]})
+@pytest.mark.parametrize("rate", ["n/a", "1.5d", "NaN", "", "1,5"])
+def test_bad_rate_fails_a_mere_count(spark, rate):
+    body = json.dumps({"observations": [{"d": "2019-01-02", "V80001": {"v": rate}}]})
     row = (1, "V80001", "V80001/2019", dt.datetime(2025, 2, 1), 200, body)
     landed = spark.createDataFrame([row], "request_id long, series_id string, request_key string, fetched_at timestamp_ntz, http_status int, body string")
     with pytest.raises(PySparkException, match="non-numeric rate"):

@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import small_tables
 from pyspark.sql import functions as F
 
 from rentscope.operators import experiments as X
@@ -69,3 +70,20 @@ def test_rent_ingest_appends_exactly_once(spark, sf001):
     assert got == expected
     rejects = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert rejects == rent_feed.response_rejects(responses).count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    folder = small_tables.write(spark, str(tmp_path))
+    counts = {(r.experiment_id, r.arm): (r.exposures, r.conversions, r.missing_converted)
+              for r in exposure_counts.streaming_experiment_counts(spark, folder).collect()}
+    assert counts == {("exp", "A"): (2, 1, 0), ("exp", "B"): (2, 1, 1)}
+    hours = exposure_counts.streaming_hourly_exposures(spark, folder).collect()
+    assert {(r.arm, r.window_start.hour, r.exposures, r.conversions) for r in hours} == {("A", 10, 2, 1), ("B", 10, 2, 1)}
+    assert {(r.geo_id, r.year, r.value) for r in rent_ingest.streaming_rent_ingest(spark, folder).collect()} == {
+        (place, year, rent) for place, rents in small_tables.RENTS.items() for year, rent in rents.items()
+    }
+    # A file that lands later is added by the next call.
+    late = spark.createDataFrame([small_tables.response(9, 1, {2021: 5.0}, day=3)], small_tables.RESPONSES)
+    late.coalesce(1).write.mode("append").parquet(f"{folder}/rent_responses.parquet")
+    assert rent_ingest.streaming_rent_ingest(spark, folder).where("request_id = 9").count() == 1
+    assert rent_ingest.streaming_rent_ingest(spark, folder).count() == 5
