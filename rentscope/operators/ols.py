@@ -15,7 +15,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -36,15 +37,10 @@ def moments(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> Data
     return df.groupBy(*by).agg(*aggs)
 
 
-def _solve_segment(row: pd.Series, p: int, terms: Sequence[str]) -> tuple[list, dict]:
-    """Estimates and standard errors of one segment from its moments."""
-    n = int(row["n"])
+def _solve_segment(n: int, means: np.ndarray, cov: np.ndarray, terms: Sequence[str]) -> tuple[list, dict]:
+    """Estimates and standard errors of one segment from its moments, the outcome's last."""
+    p = len(means) - 1
     k = p + 1
-    cov = np.zeros((p + 1, p + 1))
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-    means = np.array([row[f"m{i}"] for i in range(p + 1)])
     sxx = cov[:p, :p] * n
     sxy = cov[:p, p] * n
     syy = cov[p, p] * n
@@ -75,27 +71,24 @@ def _solve_segment(row: pd.Series, p: int, terms: Sequence[str]) -> tuple[list,
     return list(zip(terms, est, se)), fit
 
 
-def fit_ols(
-    df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (), terms: Sequence[str] | None = None
+def fit_models(
+    df: DataFrame, y: str, models: dict[str, tuple[Sequence[str], Sequence[str]]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per segment and term: estimate, std_error, and the fit's counts and sums of squares.
+    """Fit several models of one outcome on the same rows, from one matrix of moments.
 
-    ``terms`` names the intercept and each regressor (default ``Intercept`` and
-    the column names). Rows with a NULL outcome or regressor are left out.
+    ``models`` maps names to regressors and the terms they are reported as, the
+    intercept first. Rows with a NULL in the outcome or any model's regressor
+    are left out of all. Returns per model, segment and term: estimate,
+    std_error, and the fit's counts and sums of squares.
     """
     by = list(by)
-    xs = list(xs)
-    terms = list(terms or ["Intercept", *xs])
-    p = len(xs)
-    sample = df.where(F.col(y).isNotNull())
-    for x in xs:
-        sample = sample.where(F.col(x).isNotNull())
-    sample = sample.select(*by, *[F.col(x).cast("double").alias(x) for x in xs], F.col(y).cast("double").alias(y))
+    xs = list(dict.fromkeys(x for regressors, _ in models.values() for x in regressors))
+    sample = df.dropna(subset=[y, *xs]).select(*by, *[F.col(c).cast("double").alias(c) for c in [*xs, y]])
     mom = moments(sample, y, xs, by)
-    by_fields = [df.schema[c] for c in by]
     schema = StructType(
-        [StructField(f.name, f.dataType) for f in by_fields]
+        [StructField(df.schema[c].name, df.schema[c].dataType) for c in by]
         + [
+            StructField("model", StringType()),
             StructField("term", StringType()),
             StructField("term_index", LongType()),
             StructField("estimate", DoubleType()),
@@ -108,19 +101,37 @@ def fit_ols(
             StructField("condition_number", DoubleType()),
         ]
     )
+    pairs = _pairs([*xs, y])
+    used = {model: [*(xs.index(x) for x in regressors), len(xs)] for model, (regressors, _) in models.items()}
 
     def solve(batches):
         for pdf in batches:
             out = []
             for _, row in pdf.iterrows():
-                rows, fit = _solve_segment(row, p, terms)
-                for idx, (term, est, se) in enumerate(rows):
-                    out.append({**{c: row[c] for c in by}, "term": term, "term_index": idx, "estimate": est, "std_error": se, **fit})
+                means = np.array([row[f"m{i}"] for i in range(len(xs) + 1)], float)
+                cov = np.zeros((len(means), len(means)))
+                for i, j in pairs:
+                    cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+                for model, (_, terms) in models.items():
+                    rows, fit = _solve_segment(int(row["n"]), means[used[model]], cov[np.ix_(used[model], used[model])], terms)
+                    for idx, (term, est, se) in enumerate(rows):
+                        out.append({**{c: row[c] for c in by}, "model": model, "term": term, "term_index": idx, "estimate": est, "std_error": se, **fit})
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return mom.mapInPandas(solve, schema)
 
 
+def fit_ols(
+    df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (), terms: Sequence[str] | None = None
+) -> DataFrame:
+    """Per segment and term: estimate, std_error, and the fit's counts and sums of squares.
+
+    ``terms`` names the intercept and each regressor (default ``Intercept`` and
+    the column names). Rows with a NULL outcome or regressor are left out.
+    """
+    return fit_models(df, y, {"": (xs, terms or ["Intercept", *xs])}, by).drop("model")
+
+
 def coefficient_table(fit: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
     """Add t, two-sided p and the t-based interval to :func:`fit_ols` rows."""
     out = fit.withColumn("t_value", F.try_divide("estimate", "std_error"))
@@ -161,45 +172,73 @@ def fit_summary(fit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def residuals(df: DataFrame, fit: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The sample rows with residual ``_e`` from the segment's coefficients.
+def with_residuals(df: DataFrame, fit: DataFrame, y: str, models: dict[str, tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+    """``df`` with a column per model, named after it, of the outcome minus what :func:`fit_models` predicts.
 
-    Coefficients (one row per segment) are pivoted wide and joined back.
+    The coefficients, one row for all models, are joined to every row.
     """
-    by = list(by)
-    coef = fit.groupBy(*by).agg(*[F.max(F.when(F.col("term_index") == i, F.col("estimate"))).alias(f"__b{i}") for i in range(len(xs) + 1)])
-    sample = df.where(F.col(y).isNotNull())
-    for x in xs:
-        sample = sample.where(F.col(x).isNotNull())
-    pred = F.col("__b0")
-    for i, x in enumerate(xs):
-        pred = pred + F.col(f"__b{i + 1}") * F.col(x).cast("double")
-    joined = sample.join(coef, by) if by else sample.crossJoin(F.broadcast(coef))
-    return joined.withColumn("_e", F.col(y).cast("double") - pred).drop(*[f"__b{i}" for i in range(len(xs) + 1)])
-
-
-def normality_tests(stats: DataFrame) -> DataFrame:
-    """Skewness and kurtosis tests (D'Agostino, Anscombe-Glynn) and the omnibus K^2.
+    names = {(model, i): f"__{model}_{i}" for model, (xs, _) in models.items() for i in range(len(xs) + 1)}
+    coef = fit.agg(*(
+        F.max(F.when((F.col("model") == model) & (F.col("term_index") == i), F.col("estimate"))).alias(name) for (model, i), name in names.items()
+    ))
+    out = df.crossJoin(F.broadcast(coef))
+    for model, (xs, _) in models.items():
+        predicted = F.col(names[model, 0])
+        for i, x in enumerate(xs, 1):
+            predicted = predicted + F.col(names[model, i]) * F.col(x)
+        out = out.withColumn(model, F.col(y).cast("double") - predicted)
+    return out.drop(*names.values())
+
+
+def squared_steps(df: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row with each column's sum of squared differences between neighbours, in the given order of all rows.
+
+    Rows are dealt to tasks by ranges of the order. Each task sums the steps
+    between its own rows and passes on its first and last value; only those
+    edges, one row per task, meet in the end. ``order`` must be unique and the
+    values not NULL. Without two rows, the sums are 0.
+    """
+    names = [f"{part}_{i}" for part in ("first", "last", "steps") for i in range(len(values))]
+    schema = "task int, " + ", ".join(f"{name} double" for name in names)
 
-    ``stats`` has ``n``, ``skew`` (biased) and ``kurtosis`` (biased, normal = 3).
+    def steps(batches):
+        first = last = None
+        total = np.zeros(len(values))
+        for pdf in batches:
+            rows = pdf[list(values)].to_numpy(float)
+            if len(rows):
+                first = rows[0] if first is None else first
+                rows = rows if last is None else np.vstack([last, rows])
+                total += (np.diff(rows, axis=0) ** 2).sum(axis=0)
+                last = rows[-1]
+        if first is not None:
+            yield pd.DataFrame([[TaskContext.get().partitionId(), *first, *last, *total]], columns=["task", *names])
+
+    edges = df.select(*order, *values).repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(steps, schema)
+    following = Window.orderBy("task")
+    between = [F.coalesce((F.lead(f"first_{i}").over(following) - F.col(f"last_{i}")) ** 2, F.lit(0.0)) + F.col(f"steps_{i}") for i in range(len(values))]
+    sums = edges.select(*(step.alias(value) for step, value in zip(between, values)))
+    return sums.agg(*(F.coalesce(F.sum(value), F.lit(0.0)).alias(value) for value in values))
+
+
+def omnibus(n: Column, skew: Column, kurtosis: Column) -> Column:
+    """D'Agostino and Pearson's K squared, from biased moments (normal kurtosis = 3).
+
+    It adds the squares of the skewness test of D'Agostino and the kurtosis
+    test of Anscombe and Glynn. NULL below eight rows and without variance.
     """
-    n = F.col("n").cast("double")
-    b2 = F.col("skew")
-    y = b2 * F.sqrt(((n + 1) * (n + 3)) / (F.lit(6.0) * (n - 2)))
-    beta2 = (F.lit(3.0) * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.lit(-1.0) + F.sqrt(F.lit(2.0) * (beta2 - 1))
-    delta = F.lit(1.0) / F.sqrt(F.lit(0.5) * F.log(w2))
-    alpha = F.sqrt(F.lit(2.0) / (w2 - 1))
-    yy = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    zs = delta * F.log(yy / alpha + F.sqrt((yy / alpha) * (yy / alpha) + 1))
-    k = F.col("kurtosis")
-    e = F.lit(3.0) * (n - 1) / (n + 1)
-    varb2 = F.lit(24.0) * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (k - e) / F.sqrt(varb2)
-    sqrtbeta1 = F.lit(6.0) * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt((F.lit(6.0) * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = F.lit(6.0) + F.lit(8.0) / sqrtbeta1 * (F.lit(2.0) / sqrtbeta1 + F.sqrt(F.lit(1.0) + F.lit(4.0) / (sqrtbeta1 * sqrtbeta1)))
-    term1 = F.lit(1.0) - F.lit(2.0) / (F.lit(9.0) * a)
-    denom = F.lit(1.0) + x * F.sqrt(F.lit(2.0) / (a - 4))
-    term2 = F.signum(denom) * F.pow((F.lit(1.0) - F.lit(2.0) / a) / F.abs(denom), F.lit(1.0 / 3.0))
-    zk = (term1 - term2) / F.sqrt(F.lit(2.0) / (F.lit(9.0) * a))
-    return stats.withColumn("omnibus", zs * zs + zk * zk)
+    over, one = F.try_divide, F.lit(1.0)
+    y = skew * F.sqrt(over((n + 1) * (n + 3), 6.0 * (n - 2)))
+    beta2 = over(3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3), (n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
+    ratio = over(F.when(y == 0, one).otherwise(y), F.sqrt(over(F.lit(2.0), w2 - 1)))
+    zs = over(F.log(ratio + F.sqrt(ratio * ratio + 1)), F.sqrt(0.5 * F.log(w2)))
+
+    spread = over(24.0 * n * (n - 2) * (n - 3), (n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = over(kurtosis - over(3.0 * (n - 1), n + 1), F.sqrt(spread))
+    root_beta1 = over(6.0 * (n * n - 5 * n + 2), (n + 7) * (n + 9)) * F.sqrt(over(6.0 * (n + 3) * (n + 5), n * (n - 2) * (n - 3)))
+    a = 6.0 + over(F.lit(8.0), root_beta1) * (over(F.lit(2.0), root_beta1) + F.sqrt(1.0 + over(F.lit(4.0), root_beta1 * root_beta1)))
+    below = 1.0 + x * F.sqrt(over(F.lit(2.0), a - 4))
+    cube_root = F.signum(below) * F.pow(over(1.0 - over(F.lit(2.0), a), F.abs(below)), F.lit(1.0 / 3.0))
+    zk = over(1.0 - over(F.lit(2.0), 9.0 * a) - cube_root, F.sqrt(over(F.lit(2.0), 9.0 * a)))
+    return F.when(n >= 8, zs * zs + zk * zk)

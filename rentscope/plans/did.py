@@ -81,63 +81,44 @@ def did_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goodness of fit of both models: R squared, F test, likelihood, AIC, BIC, condition number."""
-    panel = panel_rows(spark, data_dir)
-    parts = []
-    for model, (xs, names) in MODELS.items():
-        fit = ols.fit_ols(regression_sample(panel), OUTCOME, xs, [], names)
-        parts.append(ols.fit_summary(fit).select(F.lit(model).alias("model"), "*"))
-    return parts[0].unionByName(parts[1])
+    fit = ols.fit_models(regression_sample(panel_rows(spark, data_dir)), OUTCOME, MODELS)
+    return ols.fit_summary(fit, ["model"])
 
 
 def did_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual skew, kurtosis, Jarque-Bera, omnibus and Durbin-Watson of both models."""
-    panel = panel_rows(spark, data_dir)
-    sample = regression_sample(panel)
-    out = []
-    for model, (xs, names) in MODELS.items():
-        fit = ols.fit_ols(sample, OUTCOME, xs, [], names)
-        res = ols.residuals(sample, fit, OUTCOME, xs).select(*PANEL_ORDER, "_e").persist()
-        stats = res.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.skewness("_e").alias("skew"),
-            (F.kurtosis("_e") + F.lit(3.0)).alias("kurtosis"),
-            F.sum(F.col("_e") * F.col("_e")).alias("ssq"),
-        )
-        dw_num = durbin_watson_numerator(res, ["city_name", "province_code", "unit_type"], "year", "_e")
-        stats = ols.normality_tests(stats.crossJoin(dw_num))
-        n = F.col("n").cast("double")
-        jb = n / 6.0 * (F.col("skew") * F.col("skew") + (F.col("kurtosis") - 3) * (F.col("kurtosis") - 3) / 4.0)
-        out.append(
-            stats.select(
-                F.lit(model).alias("model"), "skew", "kurtosis", jb.alias("jarque_bera"),
-                D.chi2_sf_2df(jb).alias("jb_p_value"), "omnibus", D.chi2_sf_2df(F.col("omnibus")).alias("omnibus_p_value"),
-                (F.col("dw_num") / F.col("ssq")).alias("durbin_watson"),
-            )
-        )
-    return out[0].unionByName(out[1])
+    return residual_diagnostics(regression_sample(panel_rows(spark, data_dir)))
 
 
-def durbin_watson_numerator(res: DataFrame, series: list[str], order: str, e: str) -> DataFrame:
-    """Sum of squared successive residual differences in (series, order) order.
+def residual_diagnostics(sample: DataFrame) -> DataFrame:
+    """One row per model; its statistics are NULL if it cannot be fitted or leaves no residuals.
 
-    Differences inside a series use ``lag`` over a window per series (bounded
-    by its periods); the differences across series boundaries pair each
-    series' last residual with the next series' first, series being numbered
-    in key order without a global window.
+    Residuals count as none if their squares are within rounding of the outcome's.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*series).orderBy(order)
-    within = res.withColumn("__d", F.col(e) - F.lag(e).over(w)).agg(F.coalesce(F.sum(F.col("__d") * F.col("__d")), F.lit(0.0)).alias("w"))
-    ends = res.groupBy(*series).agg(
-        F.min_by(e, F.col(order)).alias("__first"), F.max_by(e, F.col(order)).alias("__last")
-    )
-    # One row per place and unit type, so one ordered window is enough.
-    following = ends.withColumn("__next_first", F.lead("__first").over(Window.orderBy(*series)))
-    across = following.agg(
-        F.coalesce(F.sum((F.col("__next_first") - F.col("__last")) ** 2), F.lit(0.0)).alias("a")
+    sample = ols.with_residuals(sample, ols.fit_models(sample, OUTCOME, MODELS), OUTCOME, MODELS)
+    moments = [F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col(OUTCOME) * F.col(OUTCOME)).alias("outcome")]
+    for model in MODELS:
+        e = F.col(model)
+        moments += [F.skewness(e).alias(f"{model}_skew"), (F.kurtosis(e) + 3).alias(f"{model}_kurtosis"), F.sum(e * e).alias(f"{model}_squares")]
+    steps = ols.squared_steps(sample.dropna(subset=list(MODELS)), PANEL_ORDER, list(MODELS))
+    stats = sample.agg(*moments).crossJoin(steps)
+    per_model = F.explode(F.array(*(
+        F.struct(
+            F.lit(model).alias("model"), F.col(f"{model}_skew").alias("skew"), F.col(f"{model}_kurtosis").alias("kurtosis"),
+            F.col(f"{model}_squares").alias("squares"), F.col(model).alias("steps"),
+        )
+        for model in MODELS
+    )))
+    stats = stats.select("n", "outcome", per_model.alias("m")).select("n", "outcome", "m.*")
+    left = F.col("squares") > 1e-24 * F.col("outcome")
+    stats = stats.withColumns({c: F.when(left, F.col(c)) for c in ("skew", "kurtosis", "squares")})
+    excess = F.col("kurtosis") - 3
+    stats = stats.withColumn("jarque_bera", F.col("n") / 6.0 * (F.col("skew") * F.col("skew") + excess * excess / 4.0))
+    stats = stats.withColumn("omnibus", ols.omnibus(F.col("n"), F.col("skew"), F.col("kurtosis")))
+    return stats.select(
+        "model", "skew", "kurtosis", "jarque_bera", D.chi2_sf_2df(F.col("jarque_bera")).alias("jb_p_value"),
+        "omnibus", D.chi2_sf_2df(F.col("omnibus")).alias("omnibus_p_value"), F.try_divide("steps", "squares").alias("durbin_watson"),
     )
-    return within.crossJoin(across).select((F.col("w") + F.col("a")).alias("dw_num"))
 
 
 def _two_bedroom(panel: DataFrame) -> DataFrame:
