@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from rentscope.operators.quantiles import exact_quantiles
+from rentscope.operators.quantiles import exact_quantiles, exact_quantiles_of
 
 
 def _missing(df: DataFrame, name: str):
@@ -35,31 +35,18 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Unpivot numeric columns to ``(column_name, _v double)``, NULL and NaN dropped."""
-    pairs = ", ".join(f"'{c}', cast(`{c}` as double)" for c in cols)
-    out = df.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, _v)")
-    return out.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-
-
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
     A column with no values reports count 0 and NULL elsewhere.
     """
-    vals = long_values(df, cols)
-    qs = exact_quantiles(
-        vals, ["column_name"], "_v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
+    found = exact_quantiles_of(
+        df, [], cols, [0.25, 0.5, 0.75], ["p25", "p50", "p75"],
         extra={"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max},
-    ).withColumnRenamed("n", "count")
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, __pos int")
-    return (
-        names.join(qs, "column_name", "left")
-        .orderBy("__pos")
-        .select(
-            "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std",
-            "min", "p25", "p50", "p75", "max",
-        )
+    )
+    rows = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("d")) for c in cols))
+    return found.select(F.explode(rows).alias("r")).select(
+        "r.column_name", F.col("r.d.n").alias("count"), *(f"r.d.{name}" for name in ("mean", "std", "min", "p25", "p50", "p75", "max"))
     )
 
 

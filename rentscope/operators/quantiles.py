@@ -2,174 +2,155 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
 task, which fails when one group holds a third of a large table. Here a sketch
-brackets each wanted rank, and the bracket is then narrowed: each pass counts its
-values in buckets (a partial aggregate, so a hot group is spread over all
-tasks), and keeps the bucket that holds the rank, with its lowest and highest
-value. Nothing is collected, however many values a bracket holds.
+brackets each wanted rank, for all columns in one aggregate. A second aggregate
+counts the values up to each bracket and gathers the few inside it. Brackets
+that could hold too many are first narrowed by further sketches. All are plain
+aggregates over the table itself, which is neither cached nor reshaped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.session import shared_dir
 
-def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Number of the bucket of ``v``, growing with it, with ``lo`` in the first and ``hi`` in the last.
+#: Values of one group that are gathered for a rank at most, give or take a sketch's error.
+MOST_HELD = 10_000
+#: Parts into which a sketch cuts a bracket that holds more.
+PARTS = 64
 
-    Buckets have equal widths, measured in powers of two unless both ends have
-    one sign and are within a factor of two. So a few passes are enough, also
-    from 1e-300 to 1e300.
-    """
 
-    def power(x: Column) -> Column:
-        return F.when(x == 0, 0.0).otherwise(F.signum(x) * (F.log2(F.abs(x)) + 1100))
+def _stored(state: DataFrame) -> DataFrame:
+    """The brackets, one row per group, computed once."""
+    shared_dir(state.sparkSession)  # makes sure that there is a checkpoint folder
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return state.checkpoint()
+    finally:
+        state.unpersist()
 
-    close = (F.signum(lo) == F.signum(hi)) & (F.greatest(F.abs(lo), F.abs(hi)) / 2 <= F.least(F.abs(lo), F.abs(hi)))
-    share = F.when(close, F.try_divide(v - lo, hi - lo)).otherwise(F.try_divide(power(v) - power(lo), power(hi) - power(lo)))
-    return F.least(F.floor(share * buckets), F.lit(buckets - 1)).cast("int")
 
+def _inside(i: int, k: int) -> Column:
+    """The value of column ``i`` if it lies between the ends of its ``k``-th bracket."""
+    v = F.col(f"_v{i}")
+    return F.when((v > F.col(f"_lo{i}")[k]) & (v < F.col(f"_hi{i}")[k]), v)
 
-def order_statistics(values: DataFrame, by: Sequence[str], windows: DataFrame, buckets: int = 4096) -> DataFrame:
-    """Resolve the value at each wanted rank.
 
-    ``values`` has the group columns and a non-NULL, non-NaN double ``_v``;
-    ``windows`` has the group columns, ``rank`` (0-based), ``lo``, ``hi``,
-    ``below`` (values under ``lo``) and ``found``. Returns group, rank, value.
-    Each pass is one aggregate over ``values``; the state (one row per group
-    and rank) is persisted between passes.
-    """
-    by = list(by)
-    state = windows.select(*by, "rank", "lo", "hi", "below", "found").persist(StorageLevel.MEMORY_AND_DISK)
-    while state.where(F.col("found").isNull()).limit(1).count():
-        active = state.where(F.col("found").isNull()).drop("found")
-        v = F.col("_v")
-        inside = values.join(active, by).where((v >= F.col("lo")) & (v <= F.col("hi")))
-        counts = inside.groupBy(*by, "rank", "below", _bucket(v, F.col("lo"), F.col("hi"), buckets).alias("b")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min(v).alias("bmin"), F.max(v).alias("bmax")
-        )
-        w = Window.partitionBy(*by, "rank").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        chosen = (
-            counts.withColumn("before", F.col("below") + F.sum("cnt").over(w) - F.col("cnt"))
-            .where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("cnt")))
-        )
-        narrowed = chosen.select(
-            *by, "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), F.col("before").alias("below"),
-            F.when(F.col("rank") == F.col("before"), F.col("bmin"))
-            .when((F.col("rank") == F.col("before") + F.col("cnt") - 1) | (F.col("bmin") == F.col("bmax")), F.col("bmax"))
-            .alias("found"),
-        )
-        following = state.where(F.col("found").isNotNull()).unionByName(narrowed).persist(StorageLevel.MEMORY_AND_DISK)
-        following.count()
-        state.unpersist()
-        state = following
-    return state.select(*by, "rank", F.col("found").alias("value"))
+def _up_to(i: int, k: int) -> Column:
+    return F.count_if(F.col(f"_v{i}") <= F.col(f"_lo{i}")[k])
 
 
-def exact_quantiles(
+def _narrowed(values: DataFrame, state: DataFrame, by: list[str], columns: range, probs: Sequence[float]) -> DataFrame:
+    """Cut every bracket down to the parts around its rank."""
+    brackets = [(i, k) for i in columns for k in range(len(probs))]
+    grid = [part / PARTS for part in range(PARTS + 1)]
+    sketches = _joined(values, state, by).groupBy(*by).agg(
+        *(_up_to(i, k).alias(f"_under{i}_{k}") for i, k in brackets),
+        *(F.count(_inside(i, k)).alias(f"_in{i}_{k}") for i, k in brackets),
+        *(F.percentile_approx(_inside(i, k), grid, MOST_HELD).alias(f"_grid{i}_{k}") for i, k in brackets),
+    )
+    kept, state = state.columns, _joined(state, sketches, by)
+    ends: dict[str, list[Column]] = {f"{end}{i}": [] for i in columns for end in ("_lo", "_hi", "_held")}
+    for i, k in brackets:
+        position = F.lit(float(probs[k])) * (F.col(f"_n{i}") - 1) - F.col(f"_under{i}_{k}")
+        held = F.col(f"_in{i}_{k}")
+        first = F.floor(F.try_divide(F.floor(position) * PARTS, held)).cast("int") - 1
+        last = F.ceil(F.try_divide(F.ceil(position) * PARTS, held)).cast("int") + 1
+        # F.get is NULL outside of the grid, where the end stays.
+        ends[f"_lo{i}"].append(F.coalesce(F.get(f"_grid{i}_{k}", first), F.col(f"_lo{i}")[k]))
+        ends[f"_hi{i}"].append(F.coalesce(F.get(f"_grid{i}_{k}", last), F.col(f"_hi{i}")[k]))
+        parts = F.least(last, F.lit(PARTS)) - F.greatest(first, F.lit(0))
+        ends[f"_held{i}"].append(F.coalesce(held * parts / PARTS, F.lit(0.0)))
+    return state.withColumns({name: F.array(*parts) for name, parts in ends.items()}).select(*kept)
+
+
+def _joined(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    return left.join(right, by) if by else left.crossJoin(right)
+
+
+def exact_quantiles_of(
     df: DataFrame,
     by: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    accuracy: int = 10000,
-    extra: dict | None = None,
+    names: Sequence[str],
+    extra: dict[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
-    """Per group: ``n`` and exact quantiles with linear interpolation.
-
-    ``extra`` maps output names to aggregate functions (``F.avg`` say) applied
-    to the same values in the first pass, so moments need no second scan.
+    """Per group, a struct for each column: ``n``, ``extra`` aggregates and exact quantiles under ``names``.
 
     Quantile ``p`` is at 0-based position ``p * (n - 1)`` between order
-    statistics (the pandas and numpy default). NULL and NaN are skipped.
-    Returns one row per group with at least one value: group columns, ``n``
-    and one column per probability (``names`` or ``q0, q1, ...``).
-
-    Pass 1 is one aggregate: count, min, max and a ``percentile_approx`` sketch
-    on both sides of each ``p``. Pass 2 counts the values under, at and between
-    those bounds. Ranks still open go to :func:`order_statistics`.
+    statistics (the pandas and numpy default). NULL and NaN are skipped; a
+    column without values has ``n`` 0 and NULL quantiles. ``extra`` maps names
+    to aggregate functions (``F.avg`` say), which are part of the first
+    aggregate. Rows with a NULL in ``by`` are left out.
     """
-    by = list(by)
-    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
-    # The sketch's rank error is at most n / accuracy; the margin also covers rounding of ranks.
-    eps = 4.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
-    values = (
-        df.select(*by, F.col(value).cast("double").alias("_v"))
-        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    by, extra, at = list(by), extra or {}, range(len(columns))
+    values = df.dropna(subset=by) if by else df
+    numbers = (F.col(f"`{name}`").cast("double") for name in columns)
+    values = values.select(*by, *(F.when(~F.isnan(v), v).alias(f"_v{i}") for i, v in enumerate(numbers)))
+
+    # A sketch's rank may be off by n / MOST_HELD; the margin also covers the ranks on both sides of a quantile.
+    margin = 4.0 / MOST_HELD
+    ends = [min(max(p + side * margin, 0.0), 1.0) for side in (-1, 1) for p in probs]
+    sketches = values.groupBy(*by).agg(
+        *(F.count(f"_v{i}").alias(f"_n{i}") for i in at),
+        *(F.percentile_approx(f"_v{i}", ends, MOST_HELD).alias(f"_sketch{i}") for i in at),
+        *(fn(F.col(f"_v{i}")).alias(f"_{name}{i}") for i in at for name, fn in extra.items()),
     )
-    try:
-        stats = values.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("_v").alias("vmin"),
-            F.max("_v").alias("vmax"),
-            F.percentile_approx("_v", lows + highs, accuracy).alias("_qs"),
-            *[fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()],
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        targets = []
-        for i, p in enumerate(probs):
-            pos = F.lit(float(p)) * (F.col("n") - 1)
-            for r in (F.floor(pos), F.ceil(pos)):
-                targets.append(F.struct(r.cast("bigint").alias("rank"), F.col("_qs")[i].alias("lo"), F.col("_qs")[len(probs) + i].alias("hi")))
-        windows = stats.select(
-            *by, "n", "vmin", "vmax", F.explode(F.array(*targets)).alias("t")
-        ).select(
-            *by, "n", "vmin", "vmax", "t.rank",
-            "t.lo", "t.hi",
-        ).dropDuplicates([*by, "rank"])  # in small groups, quantiles share ranks; either bracket will do
-        v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
-        inside = (v > lo) & (v < hi)
-        counted = (
-            values.join(windows, by)
-            .groupBy(*by, "rank", "lo", "hi", "vmin", "vmax")
-            .agg(
-                F.count_if(v < lo).alias("below"),
-                F.count_if(v == lo).alias("eq_lo"),
-                F.count_if(inside).alias("inside"),
-                F.count_if((v == hi) & (hi > lo)).alias("eq_hi"),
-            )
-        )
-        r = F.col("rank")
-        b1 = F.col("below")
-        b2 = b1 + F.col("eq_lo")
-        b3 = b2 + F.col("inside")
-        b4 = b3 + F.col("eq_hi")
-        miss = (r < b1) | (r >= b4)
-        resolved = counted.select(
-            *by,
-            "rank",
-            F.when(miss, F.col("vmin")).otherwise(lo).alias("lo"),
-            F.when(miss, F.col("vmax")).otherwise(hi).alias("hi"),
-            F.when(miss, F.lit(0).cast("bigint")).otherwise(b1).alias("below"),
-            F.when(miss & (F.col("vmin") == F.col("vmax")), F.col("vmin"))
-            .when(miss, F.lit(None).cast("double"))
-            .when(r < b2, lo)
-            .when(r < b3, F.lit(None).cast("double"))
-            .otherwise(hi)
-            .alias("found"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        if resolved.where(F.col("found").isNull()).limit(1).count() > 0:
-            found = order_statistics(values, by, resolved)
-        else:
-            found = resolved.select(*by, "rank", F.col("found").alias("value"))
-        found = found.persist(StorageLevel.MEMORY_AND_DISK)
-        found.count()
-    finally:
-        values.unpersist()
-    found_map = found.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("_m"))
-    cols = []
-    for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        v_lo = F.element_at("_m", F.floor(pos).cast("bigint"))
-        v_hi = F.element_at("_m", F.ceil(pos).cast("bigint"))
-        cols.append((v_lo + (pos - F.floor(pos)) * (v_hi - v_lo)).alias(name))
-    extras = list(extra or {})
-    return stats.select(*by, "n", *extras).join(found_map, by).select(*by, "n", *extras, *cols)
+
+    def bracket(i: int, side: int) -> Column:
+        """Ends of the brackets on one side; a group that may be gathered as a whole, and the outermost ranks, have open ones."""
+        open_end = F.lit(float("-inf") if side == 0 else float("inf"))
+        found = [F.col(f"_sketch{i}")[side * len(probs) + k] if 0 < ends[side * len(probs) + k] < 1 else open_end for k in range(len(probs))]
+        return F.array(*(F.when(F.col(f"_n{i}") > MOST_HELD, end).otherwise(open_end) for end in found))
+
+    state = sketches.select(
+        *by, *(F.col(f"_n{i}") for i in at), *(F.col(f"_{name}{i}") for i in at for name in extra),
+        *(bracket(i, 0).alias(f"_lo{i}") for i in at), *(bracket(i, 1).alias(f"_hi{i}") for i in at),
+        *(F.array_repeat(F.when(F.col(f"_n{i}") > MOST_HELD, F.col(f"_n{i}") * (margin * 2.5)).otherwise(0.0), len(probs)).alias(f"_held{i}") for i in at),
+    )
+    state = _stored(state)
+    while not state.where(F.greatest(F.lit(0.0), *(F.array_max(f"_held{i}") for i in at)) > MOST_HELD).isEmpty():
+        state = _stored(_narrowed(values, state, by, at, probs))
+
+    brackets = [(i, k) for i in at for k in range(len(probs))]
+    gathered = _joined(values, state, by).groupBy(*by).agg(
+        *(_up_to(i, k).alias(f"_under{i}_{k}") for i, k in brackets),
+        *(F.sort_array(F.collect_list(_inside(i, k))).alias(f"_in{i}_{k}") for i, k in brackets),
+    )
+
+    def quantile(i: int, k: int) -> Column:
+        def value(rank: Column) -> Column:
+            within = (rank - F.col(f"_under{i}_{k}")).cast("int")
+            found = F.when(within < F.size(f"_in{i}_{k}"), F.get(f"_in{i}_{k}", within)).otherwise(F.col(f"_hi{i}")[k])
+            return F.when(within < 0, F.col(f"_lo{i}")[k]).otherwise(found)
+
+        position = F.lit(float(probs[k])) * (F.col(f"_n{i}") - 1)
+        low, high = value(F.floor(position)), value(F.ceil(position))
+        between = F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low))
+        return F.when(F.col(f"_n{i}") > 0, between)
+
+    structs = (
+        F.struct(
+            F.col(f"_n{i}").alias("n"), *(F.col(f"_{name}{i}").alias(name) for name in extra),
+            *(quantile(i, k).alias(name) for k, name in enumerate(names)),
+        ).alias(column)
+        for i, column in enumerate(columns)
+    )
+    return _joined(state, gathered, by).select(*by, *structs)
+
+
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str] | None = None, extra: dict | None = None
+) -> DataFrame:
+    """The same for one column, with its results as columns; groups without values are left out."""
+    names = list(names) if names else [f"q{i}" for i in range(len(probs))]
+    out = exact_quantiles_of(df, by, [value], probs, names, extra)
+    return out.where(F.col(f"`{value}`.n") > 0).select(*by, f"`{value}`.*")
 
 
 def approx_quantiles(

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rentscope.operators import quantiles
 from rentscope.operators.keys import dense_rank_desc, with_dense_ids
 from rentscope.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -19,7 +20,9 @@ def _data(spark, seed=3, n=6000):
     return pdf, spark.createDataFrame(pdf)
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("most_held", [10_000, 1_000, 100])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, most_held):
+    monkeypatch.setattr(quantiles, "MOST_HELD", most_held)  # small, so that brackets are narrowed first
     pdf, df = _data(spark)
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
     got = exact_quantiles(df, ["g"], "v", probs).toPandas().set_index("g").sort_index()
@@ -65,3 +68,11 @@ def test_quartiles_of_small_groups_share_ranks(spark):
     for row in got:
         assert tuple(row)[2:] == pytest.approx(tuple(np.quantile([v for size, v in rows if size == row.size], [0.25, 0.5, 0.75])))
     assert len(got) == 11
+
+
+def test_quantiles_of_several_columns(spark):
+    random = np.random.default_rng(6)
+    pdf = pd.DataFrame({"a": random.normal(size=3000), "b": random.integers(0, 3, 3000), "c": [None] * 3000})
+    row = quantiles.exact_quantiles_of(spark.createDataFrame(pdf, "a double, b int, c double"), [], list("abc"), [0.1, 0.5], ["low", "mid"]).first()
+    assert [tuple(row[c]) for c in "ab"] == [pytest.approx((3000, *np.quantile(pdf[c], [0.1, 0.5]))) for c in "ab"]
+    assert tuple(row.c) == (0, None, None)
