@@ -123,25 +123,37 @@ def exact_quantiles_of(
         *(F.sort_array(F.collect_list(_inside(i, k))).alias(f"_in{i}_{k}") for i, k in brackets),
     )
 
-    def quantile(i: int, k: int) -> Column:
-        def value(rank: Column) -> Column:
-            within = (rank - F.col(f"_under{i}_{k}")).cast("int")
-            found = F.when(within < F.size(f"_in{i}_{k}"), F.get(f"_in{i}_{k}", within)).otherwise(F.col(f"_hi{i}")[k])
-            return F.when(within < 0, F.col(f"_lo{i}")[k]).otherwise(found)
-
-        position = F.lit(float(probs[k])) * (F.col(f"_n{i}") - 1)
-        low, high = value(F.floor(position)), value(F.ceil(position))
-        between = F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low))
-        return F.when(F.col(f"_n{i}") > 0, between)
-
+    def value(bracket: Column, rank: Column) -> Column:
+        within = (rank - bracket["under"]).cast("int")
+        found = F.when(within < F.size(bracket["held"]), F.get(bracket["held"], within)).otherwise(bracket["hi"])
+        return F.when(within < 0, bracket["lo"]).otherwise(found)
+
+    def quantiles(i: int) -> Column:
+        """All quantiles of a column, as an array."""
+        parts = F.array(*(
+            F.struct(
+                F.lit(float(p)).alias("p"), F.col(f"_under{i}_{k}").alias("under"), F.col(f"_in{i}_{k}").alias("held"),
+                F.col(f"_lo{i}")[k].alias("lo"), F.col(f"_hi{i}")[k].alias("hi"),
+            )
+            for k, p in enumerate(probs)
+        ))
+
+        def between(bracket: Column) -> Column:
+            position = bracket["p"] * (F.col(f"_n{i}") - 1)
+            low, high = value(bracket, F.floor(position)), value(bracket, F.ceil(position))
+            return low + (position - F.floor(position)) * (high - low)
+
+        return F.when(F.col(f"_n{i}") > 0, F.transform(parts, between))
+
+    found = _joined(state, gathered, by).withColumns({f"_q{i}": quantiles(i) for i in at})
     structs = (
         F.struct(
             F.col(f"_n{i}").alias("n"), *(F.col(f"_{name}{i}").alias(name) for name in extra),
-            *(quantile(i, k).alias(name) for k, name in enumerate(names)),
+            *(F.get(f"_q{i}", F.lit(k)).alias(name) for k, name in enumerate(names)),
         ).alias(column)
         for i, column in enumerate(columns)
     )
-    return _joined(state, gathered, by).select(*by, *structs)
+    return found.select(*by, *structs)
 
 
 def exact_quantiles(
