@@ -35,12 +35,28 @@ def text_parts(text: Column) -> Column:
     return F.array(part).cast(PARTS)
 
 
-def _flat(parts: Column) -> Column:
-    """Parts in order as one string, with a placeholder for each attachment."""
-    known = F.when(F.coalesce(parts["type"], F.lit("text")) == "text", escape(F.coalesce(parts["text"], F.lit(""))))
+def _placeholder(part: Column) -> Column:
+    known = F.when(F.lit(False), "")
     for kind in TOKENS_PER_UNIT:
-        known = known.when(parts["type"] == kind, f"<|{kind}|>")
-    return known.otherwise(F.raise_error(F.concat(F.lit("unknown content part: "), parts["type"])).cast("string"))
+        known = known.when(part["type"] == kind, f"<|{kind}|>")
+    return known.otherwise(F.raise_error(F.concat(F.lit("unknown content part: "), part["type"])).cast("string"))
+
+
+def _flat(parts: Column) -> Column:
+    """Parts in order as one string, with a placeholder for each attachment.
+
+    Neighbouring texts are joined before they are escaped, as together they may
+    form a control string.
+    """
+
+    def add(flat: Column, part: Column) -> Column:
+        is_text = F.coalesce(part["type"], F.lit("text")) == "text"
+        done = F.when(is_text, flat["done"]).otherwise(F.concat(flat["done"], escape(flat["text"]), _placeholder(part)))
+        text = F.when(is_text, F.concat(flat["text"], F.coalesce(part["text"], F.lit("")))).otherwise("")
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, add, lambda flat: F.concat(flat["done"], escape(flat["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -68,7 +84,7 @@ def format_conversations(messages: DataFrame, learned_role: str = "assistant") -
         F.struct(
             F.col("turn").cast("bigint").alias("turn"),
             F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-            F.array_join(F.transform(parts, _flat), "").alias("body"),
+            _flat(parts).alias("body"),
             F.transform(files, lambda part: F.struct(part["type"].alias("type"), part["reference"].alias("reference"), _tokens(part).alias("tokens"))).alias("files"),
         ).alias("message"),
     )

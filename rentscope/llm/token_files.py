@@ -185,6 +185,11 @@ def write_token_files(
     )
 
 
+def part_number(file_name: Column) -> Column:
+    """The number in the name of a stored part; beyond 99,999 parts, names no longer sort by it."""
+    return F.regexp_extract(file_name, r"part-(\d+)", 1).try_cast("bigint")
+
+
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document of token files: where its ids start in the whole sequence, how many, and their CRC-32.
 
@@ -208,7 +213,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
     rows = stored.select(*place, "doc_id", "tokens").mapInArrow(run, "file string, row bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint")
     totals = stored.select(place[0], "n_tokens").groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    files = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
+    in_order = Window.orderBy(part_number(F.col("file")), "file")
+    files = totals.select("file", (F.sum("total").over(in_order) - F.col("total")).alias("before"))
     running = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row"))
     return rows.withColumn("running", running).join(F.broadcast(files), "file").select(
         "doc_id", (F.col("before") + F.col("running") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32"

@@ -24,3 +24,13 @@ def test_attachments_become_placeholders_in_order(spark):
     assert row.segments[1].text == "see <|image|><|audio|>!<|document|>"
     assert [(a.reference, a.tokens) for a in row.attachments] == [("cat.png", 512), ("purr.wav", 38), ("a.pdf", 1)]
     assert row.attachment_tokens == 551 and [s.learned for s in row.segments] == [False, False, False, False, True, False]
+
+
+def test_control_strings_cut_into_two_texts(spark):
+    cuts = [(text[:at], text[at:]) for text in ("<|turn|>", "<|text|>", "<|end|>", "[/INST]", r"</s>", r"<\|end|>") for at in range(1, len(text))]
+    rows = [(i, 0, "user", [("text", part, None, None) for part in cut]) for i, cut in enumerate(cuts)]
+    rows.append((len(cuts), 0, "user", [("text", "<", None, None), ("image", None, "x", 1.0), ("text", "|end|>", None, None)]))
+    table = spark.createDataFrame(rows, f"conv_id bigint, turn bigint, role string, parts {chat_format.PARTS}")
+    turns = chat_format.read_turns(chat_format.formatted_text(F.col("segments")))
+    got = {r.conv_id: [turn.text for turn in r.turns] for r in chat_format.format_conversations(table).select("conv_id", turns.alias("turns")).collect()}
+    assert got == {**{i: ["".join(cut)] for i, cut in enumerate(cuts)}, len(cuts): ["<<|image|>|end|>"]}

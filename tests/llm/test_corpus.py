@@ -242,3 +242,9 @@ def test_pieces_are_encoded_like_whole_texts():
     odd = ["", " ", "a  b", " a\n b \n\n c", "x<|endoftext|> y", "\nBar", "a\n\n\nb", "a \nb", "a\t\n\nb", "it's 's", "é\u0085 b", "a\n\n", "a. b.\n\nc", "dogs' 's", "\na.", "b!x<|endoftext|>."]
     whole = encoder.tokenizer.encode_batch(odd, add_special_tokens=False)
     assert [list(ids) for ids in encoder.encode(pa.array(odd))] == [encoding.ids for encoding in whole]
+
+
+def test_parts_are_ordered_by_number(spark):
+    names = [f"part-{number:05d}-a.parquet" for number in (0, 2, 99_999, 100_000, 1_000_000)]
+    files = spark.createDataFrame([(name,) for name in reversed(names)], "name string")
+    assert [r.name for r in files.orderBy(token_files.part_number(F.col("name"))).collect()] == names
