@@ -42,7 +42,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Write token files in the order in which ``docs`` is stored; return where each document's ids are."""
     path = scratch_path(spark, "pipeline-tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
-    stored_order = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    stored_order = (token_files.part_number(F.col("_metadata.file_name")), F.col("_metadata.row_index"))
     token_files.write_token_files(docs, path, tokenizer, end_id=2, order_by=stored_order)
     return token_files.read_token_index(spark, path)
 
