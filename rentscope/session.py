@@ -22,9 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A landed Parquet table as a stream of its files; ``path`` is one file or a folder of part files."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if [file.rpartition("/")[2] for file in table.inputFiles()] == [name]:  # a stream watches folders, here for one file
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

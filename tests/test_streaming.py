@@ -87,3 +87,9 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     late.coalesce(1).write.mode("append").parquet(f"{folder}/rent_responses.parquet")
     assert rent_ingest.streaming_rent_ingest(spark, folder).where("request_id = 9").count() == 1
     assert rent_ingest.streaming_rent_ingest(spark, folder).count() == 5
+
+
+def test_stream_reads_a_table_stored_as_one_file(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    expected = rent_feed.rent_feed_rows(read_table(spark, src, "rent_responses"), read_table(spark, src, "geographies"))
+    assert rent_ingest.streaming_rent_ingest(spark, src).count() == expected.count() > 0
