@@ -1,7 +1,7 @@
 """Warehouse constraints checked as data: each check returns violation counts.
 
 Parquet tables do not enforce NOT NULL, CHECK, UNIQUE or FOREIGN KEY, so the
-load runs these checks before it writes anything. Every function returns rows
+load runs these checks before it writes anything. A report has rows
 ``(table_name, rule, violations)``; a CHECK that evaluates to NULL passes, and
 a key holding NULL never conflicts, as in SQL.
 """
@@ -10,43 +10,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def check_rows(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """Count rows for which each rule's violation condition is true (one scan)."""
-    agg = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, cond in enumerate(rules.values())])
-    pairs = ", ".join(f"'{name}', r{i}" for i, name in enumerate(rules))
-    return agg.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, violations)").select(
-        F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint")
-    )
-
-
-def check_unique(df: DataFrame, table: str, key: Sequence[str], rule: str = "unique") -> DataFrame:
-    """Rows beyond the first per key, over keys without NULL parts."""
-    not_null = F.lit(True)
-    for k in key:
-        not_null = not_null & F.col(k).isNotNull()
-    per_key = df.where(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
-    )
+def check_table(
+    df: DataFrame,
+    table: str,
+    rules: dict[str, str] | None = None,
+    unique: Sequence[str] = (),
+    references: dict[str, DataFrame] | None = None,
+    duplicates: bool = False,
+) -> DataFrame:
+    """Check every rule of a table in one pass over its rows.
 
+    ``rules`` maps names to SQL conditions that are true for offending rows.
+    ``unique`` names a key; the rows beyond the first of a key count.
+    ``references`` maps columns of that key to their dimension's keys (a
+    table of one column); a row with a value that its dimension lacks counts once, however
+    many it has. With ``duplicates``, rows that repeat another in all columns
+    count too.
 
-def check_references(
-    fact: DataFrame, table: str, refs: Sequence[tuple[str, DataFrame, str]], rule: str = "reference"
-) -> DataFrame:
-    """Rows whose non-NULL foreign key has no row in its dimension, summed over keys."""
-    total = None
-    for fk, dim, pk in refs:
-        keys = dim.select(F.col(pk).alias("__pk")).distinct()
-        orphans = fact.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("__pk"), "left_anti")
-        cnt = orphans.agg(F.count(F.lit(1)).alias("c"))
-        total = cnt if total is None else total.unionByName(cnt)
-    return total.agg(F.sum("c").cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
+    Rows are counted per key first, so only distinct keys meet the dimensions.
+    """
+    rules = rules or {}
+    broken = {f"__r{i}": F.expr(cond) for i, cond in enumerate(rules.values())}
+    rows, copies = df, F.lit(1)
+    if duplicates:
+        rows, copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")), F.col("__copies")
+    counted = rows.groupBy(*unique).agg(
+        F.sum(copies).alias("__rows"), F.sum(copies - 1).alias("__repeated"),
+        *(F.sum(F.when(cond, copies).otherwise(0)).alias(name) for name, cond in broken.items()),
     )
+    orphan = F.lit(False)
+    for i, (column, dimension_key) in enumerate((references or {}).items()):
+        known = dimension_key.toDF(f"__key{i}").where(F.col(f"__key{i}").isNotNull()).distinct()
+        counted = counted.join(known, F.col(column) == F.col(f"__key{i}"), "left")
+        orphan = orphan | (F.col(column).isNotNull() & F.col(f"__key{i}").isNull())
+    complete = F.lit(True)
+    for column in unique:
+        complete = complete & F.col(column).isNotNull()
+
+    counts = {rule: F.col(f"__r{i}") for i, rule in enumerate(rules)}
+    if unique:
+        counts["unique"] = F.when(complete, F.col("__rows") - 1)
+    if references:
+        counts["reference"] = F.when(orphan, F.col("__rows"))
+    if duplicates:
+        counts["duplicate_row"] = F.col("__repeated")
+    totals = counted.agg(*(F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias(rule) for rule, count in counts.items()))
+    report = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in counts)))
+    return totals.select(report.alias("found")).select(F.lit(table).alias("table_name"), "found.rule", "found.violations")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
@@ -61,12 +75,6 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     ).select("total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
-def check_duplicates(df: DataFrame, table: str, rule: str = "duplicate_row") -> DataFrame:
-    return duplicate_count(df).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("duplicate_rows").alias("violations")
-    )
-
-
 def violations_of(reports: Sequence[DataFrame]) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:

@@ -7,24 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Buckets into which keys are hashed; also the size of the table of offsets.
-KEY_BUCKETS = 1024
+from rentscope.session import shared_dir
 
 
 def with_dense_ids(df: DataFrame, id_col: str, key: Sequence[str] | None = None) -> DataFrame:
-    """Number rows ``1..n`` without gaps; equal inputs get equal ids, however they are partitioned.
+    """Number rows ``1..n`` in the order of ``key``, by default all columns, without gaps.
 
-    Rows are hashed by ``key`` (by default all columns) into a fixed number of
-    buckets and numbered in key order within each; every bucket starts after the
-    rows of those before it. ``key`` must be unique for ids to be repeatable.
+    Equal inputs get equal ids, however they are partitioned, if ``key`` is
+    unique. The sorted rows are stored in the shared folder first: a row's id is
+    its place in its part plus the rows of the parts before it, and parts that
+    were computed anew could begin elsewhere. Spark sizes the parts, so there is
+    no limit on how many tasks share the work.
     """
-    key = list(key or df.columns)
-    rows = df.withColumn("__bucket", F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)))
-    counts = rows.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select("__bucket", (F.sum("__n").over(Window.orderBy("__bucket")) - F.col("__n")).alias("__before"))
-    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(*(F.col(c).asc_nulls_first() for c in key)))
-    numbered = rows.withColumn("__within", within).join(F.broadcast(offsets), "__bucket")
-    return numbered.withColumn(id_col, (F.col("__before") + F.col("__within")).cast("bigint")).drop("__bucket", "__n", "__before", "__within")
+    shared_dir(df.sparkSession)  # makes sure that there is a place for the checkpoint
+    rows = df.orderBy(*(F.col(c).asc_nulls_first() for c in key or df.columns)).checkpoint()
+    # The upper bits of Spark's row numbers count the parts, the lower 33 the rows of each.
+    number = F.monotonically_increasing_id()
+    rows = rows.select("*", F.shiftright(number, 33).alias("__part"), number.bitwiseAND(F.lit((1 << 33) - 1)).alias("__row"))
+    counts = rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__before"))
+    numbered = rows.join(F.broadcast(before), "__part")
+    return numbered.withColumn(id_col, F.col("__before") + F.col("__row") + 1).drop("__part", "__row", "__before")
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_col: str = "rank") -> DataFrame:

@@ -113,10 +113,8 @@ def build_star(spark: SparkSession, rows: DataFrame) -> dict[str, DataFrame]:
 
 def star_checks(tables: dict[str, DataFrame], geographies: DataFrame) -> DataFrame:
     """All rules of the star. Places are compared before equal ones become one city."""
-    checks = [C.check_unique(geographies, "geographies", ["city_name", "province_code"])]
-    checks += W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
-    checks += W.fact_checks(tables["fact_rent"], tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
-    return C.violations_of(checks)
+    places = C.check_table(geographies, "geographies", unique=W.CITY_KEY)
+    return C.violations_of([places, *W.star_checks(tables)])
 
 
 def refresh(spark: SparkSession, data_dir: str, location: str) -> str:

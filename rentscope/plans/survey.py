@@ -153,15 +153,17 @@ def survey_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the survey that match each dimension lookup, and rows that do not."""
-    s = survey(spark, data_dir)
-    geos = read_table(spark, data_dir, "geographies")
-    types = spark.createDataFrame([(t,) for t in TYPE_NAMES], "type_name string")
-    return (
-        J.match_report(s, geos, ["city_name", "province_code"], name="city")
-        .unionByName(J.match_report(s, W.time_dimension(s), ["year", "month"], name="time"))
-        .unionByName(J.match_report(s, types, ["property_type"], ["type_name"], name="property_type"))
-    )
+    """Rows of the survey that match each dimension lookup, and rows that do not.
+
+    The time dimension holds every period of the survey, so there only a period
+    with a missing part finds no match.
+    """
+    geographies = read_table(spark, data_dir, "geographies")
+    return J.match_report(survey(spark, data_dir), {
+        "city": (["city_name", "province_code"], geographies.select("city_name", "province_code")),
+        "time": (["year", "month"], None),
+        "property_type": (["property_type"], spark.createDataFrame([(t,) for t in TYPE_NAMES], "type_name string")),
+    })
 
 
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +260,7 @@ def load_survey(spark: SparkSession, data_dir: str, location: str) -> str:
     screened = screened_rows(survey(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     tables = W.materialize(survey_star_tables(spark, screened, read_table(spark, data_dir, "geographies")))
     try:
-        checks = W.dimension_checks(tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
-        checks += W.fact_checks(tables["fact_rent"], tables["dim_city"], tables["dim_time"], tables["dim_property_type"])
-        C.assert_no_violations(C.violations_of(checks))
+        C.assert_no_violations(C.violations_of(W.star_checks(tables)))
         return W.write_snapshot(spark, location, tables)
     finally:
         W.release({**tables, "screened": screened})
@@ -330,30 +330,12 @@ def naive_load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def star_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of a naive survey load that would break each warehouse rule."""
-    t = naive_load(spark, data_dir)
-    dc, dt_, dp, f = t["dim_city"], t["dim_time"], t["dim_property_type"], t["fact_rent"]
-    reports = [
-        C.check_rows(dc, "dim_city", {
-            "not_null": F.col("city_id").isNull() | F.col("city_name").isNull() | F.col("province").isNull() | F.col("province_code").isNull(),
-            "length": (F.length("city_name") > 100) | (F.length("province") > 50) | (F.length("province_code") > 2),
-        }),
-        C.check_unique(dc, "dim_city", ["city_name", "province_code"]),
-        C.check_rows(dt_, "dim_time", {
-            "month_range": ~F.col("month").between(1, 12),
-            "quarter_range": ~F.col("quarter").between(1, 4),
-        }),
-        C.check_unique(dt_, "dim_time", ["year", "month"]),
-        C.check_rows(f, "fact_rent", {
-            "not_null": F.col("city_id").isNull() | F.col("time_id").isNull() | F.col("property_type_id").isNull() | F.col("data_source").isNull(),
-            "vacancy_range": F.abs(F.col("vacancy_rate")) >= 1000,
-        }),
-        C.check_unique(f, "fact_rent", ["city_id", "time_id", "property_type_id"]),
-        C.check_references(f, "fact_rent", [
-            ("city_id", dc, "city_id"), ("time_id", dt_, "time_id"), ("property_type_id", dp, "property_type_id"),
-        ]),
-        C.check_duplicates(f, "fact_rent"),
-    ]
-    return C.violations_of(reports)
+    tables = naive_load(spark, data_dir)
+    return C.violations_of([
+        C.check_table(tables["dim_city"], "dim_city", W.CITY_RULES, W.CITY_KEY),
+        C.check_table(tables["dim_time"], "dim_time", W.TIME_RULES, W.TIME_KEY),
+        C.check_table(tables["fact_rent"], "fact_rent", W.FACT_RULES, W.FACT_KEY, W.fact_references(tables), duplicates=True),
+    ])
 
 
 # Expected-result SQL (DuckDB dialect, tables as views under their names) stating

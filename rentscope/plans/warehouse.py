@@ -154,37 +154,41 @@ def time_dimension(periods: DataFrame) -> DataFrame:
     )
 
 
-def dimension_checks(dim_city: DataFrame, dim_time: DataFrame, dim_type: DataFrame) -> list[DataFrame]:
-    """NOT NULL, length, range and unique rules of the three dimensions."""
-    return [
-        C.check_rows(dim_city, "dim_city", {
-            "not_null": F.col("city_id").isNull() | F.col("city_name").isNull() | F.col("province").isNull() | F.col("province_code").isNull(),
-            "length": (F.length("city_name") > 100) | (F.length("province") > 50) | (F.length("province_code") > 2),
-        }),
-        C.check_unique(dim_city, "dim_city", ["city_name", "province_code"]),
-        C.check_rows(dim_time, "dim_time", {
-            "not_null": F.col("time_id").isNull() | F.col("year").isNull() | F.col("month").isNull() | F.col("quarter").isNull() | F.col("year_month_label").isNull(),
-            "month_range": ~F.col("month").between(1, 12),
-            "quarter_range": ~F.col("quarter").between(1, 4),
-            "length": F.length("year_month_label") > 7,
-        }),
-        C.check_unique(dim_time, "dim_time", ["year", "month"]),
-        C.check_unique(dim_type, "dim_property_type", ["type_name"]),
-    ]
+# Conditions under which a row breaks a rule of its table, and the keys that must be unique.
+CITY_RULES = {
+    "not_null": "city_id IS NULL OR city_name IS NULL OR province IS NULL OR province_code IS NULL",
+    "length": "length(city_name) > 100 OR length(province) > 50 OR length(province_code) > 2",
+}
+TIME_RULES = {"month_range": "month NOT BETWEEN 1 AND 12", "quarter_range": "quarter NOT BETWEEN 1 AND 4"}
+TIME_STORED_RULES = {
+    "not_null": "time_id IS NULL OR year IS NULL OR month IS NULL OR quarter IS NULL OR year_month_label IS NULL",
+    "length": "length(year_month_label) > 7",
+}
+FACT_RULES = {
+    "not_null": "city_id IS NULL OR time_id IS NULL OR property_type_id IS NULL OR data_source IS NULL",
+    "vacancy_range": "abs(vacancy_rate) >= 1000",
+}
+CITY_KEY, TIME_KEY, FACT_KEY = ["city_name", "province_code"], ["year", "month"], ["city_id", "time_id", "property_type_id"]
+
+
+def fact_references(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimension keys that each id of the fact must be among."""
+    return {
+        "city_id": tables["dim_city"].select("city_id"),
+        "time_id": tables["dim_time"].select("time_id"),
+        "property_type_id": tables["dim_property_type"].select("property_type_id"),
+    }
 
 
-def fact_checks(fact: DataFrame, dim_city: DataFrame, dim_time: DataFrame, dim_type: DataFrame) -> list[DataFrame]:
-    """NOT NULL, range, unique and reference rules of the fact."""
+def star_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """All rules of the dimensions and the fact, each table in one pass."""
     return [
-        C.check_rows(fact, "fact_rent", {
-            "not_null": F.col("city_id").isNull() | F.col("time_id").isNull() | F.col("property_type_id").isNull() | F.col("data_source").isNull(),
-            "vacancy_range": F.abs(F.col("vacancy_rate")) >= 1000,
-            "length": F.length("data_source") > 100,
-        }),
-        C.check_unique(fact, "fact_rent", ["city_id", "time_id", "property_type_id"]),
-        C.check_references(fact, "fact_rent", [
-            ("city_id", dim_city, "city_id"), ("time_id", dim_time, "time_id"), ("property_type_id", dim_type, "property_type_id"),
-        ]),
+        C.check_table(tables["dim_city"], "dim_city", CITY_RULES, CITY_KEY),
+        C.check_table(tables["dim_time"], "dim_time", TIME_RULES | TIME_STORED_RULES, TIME_KEY),
+        C.check_table(tables["dim_property_type"], "dim_property_type", unique=["type_name"]),
+        C.check_table(
+            tables["fact_rent"], "fact_rent", FACT_RULES | {"length": "length(data_source) > 100"}, FACT_KEY, fact_references(tables)
+        ),
     ]
 
 
