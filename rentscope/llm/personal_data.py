@@ -19,6 +19,8 @@ PATTERNS = {
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 WORD = r"[\p{L}\p{N}]++"
 KINDS = [*PATTERNS, "term"]
+#: Most rows of the table of bits that sorts out words before they are shuffled; each row has 64 bits.
+FILTER_ROWS = 1 << 20
 
 
 def _luhn(digits: Column) -> Column:
@@ -119,12 +121,31 @@ def revealing_terms(docs: DataFrame, direct: DataFrame, disclosure: float = 0.8)
     return found.groupBy("term").agg(F.min("kind").alias("kind"))
 
 
+def _matching(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows of ``words`` whose lower-cased ``word`` is among the distinct ``terms``.
+
+    Few words of a corpus are, so most are sorted out where they are read. Each
+    term sets the bit that its hash names in a table of at most ``FILTER_ROWS``
+    rows, small enough to broadcast however many terms there are. A word whose
+    bit is not set is no term; the others are then joined with the terms.
+    """
+    row = F.pmod(F.shiftright("hash", 6), F.lit(FILTER_ROWS)).alias("filter_row")
+    bit = F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")
+    bits = terms.select(F.xxhash64("term").alias("hash")).groupBy(row).agg(F.bit_or(bit).alias("bits"))
+    hashed = words.withColumn("term", F.lower("word")).withColumn("hash", F.xxhash64("term"))
+    likely = hashed.withColumn("filter_row", row).join(F.broadcast(bits), "filter_row").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.join(terms, "term").select(words.columns)
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = 0.8) -> DataFrame:
-    """All spans of :func:`find_direct`, and every occurrence of :func:`revealing_terms` as kind ``term``."""
+    """All spans of :func:`find_direct`, and every occurrence of :func:`revealing_terms` as kind ``term``.
+
+    Tables without rows, and NULL or empty texts, have no spans.
+    """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     direct = written(find_direct(docs), "direct-spans")
     terms = written(revealing_terms(docs, direct, disclosure).select("term"), "revealing-terms")
-    words = docs.select("doc_id", F.explode(_words(F.col("text"))).alias("word")).join(terms, F.lower("word") == F.col("term"))
+    words = _matching(docs.select("doc_id", F.explode(_words(F.col("text"))).alias("word")), terms)
     spellings = written(words.groupBy("doc_id").agg(F.array_join(F.collect_set("word"), "|").alias("spellings")), "term-spellings")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("spellings"), F.lit(r")(?![\p{L}\p{N}])"))
     places = _spans(docs.join(spellings, "doc_id").select("doc_id", _matches("term", pattern).alias("match")))
@@ -137,8 +158,9 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Where spans overlap, what the earlier one leaves goes with the later one.
     Other columns, and documents without spans, stay as they are.
     """
+    held = "_".join(["spans", *docs.columns])  # a name that no column has
     ordered = F.sort_array(F.collect_list(F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), "kind")))
-    found = spans.groupBy("doc_id").agg(ordered.alias("_spans"))
+    found = spans.groupBy("doc_id").agg(ordered.alias(held))
     text = F.col("text")
 
     def replace(done: Column, span: Column) -> Column:
@@ -147,8 +169,8 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.concat(done["out"], between, mark).alias("out"))
 
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", start, replace, lambda done: F.concat(done["out"], F.substring(text, done["end"] + 1, F.length(text))))
-    joined = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean))
+    clean = F.aggregate(F.col(f"`{held}`"), start, replace, lambda done: F.concat(done["out"], F.substring(text, done["end"] + 1, F.length(text))))
+    joined = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col(f"`{held}`").isNull(), text).otherwise(clean))
     return joined.select(docs.columns)
 
 

@@ -135,20 +135,26 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 24, steps: int
     return model
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> AttentionModel | float:
+def _spread(rows: np.ndarray, most: int) -> np.ndarray:
+    """At most so many rows, at even distances."""
+    return rows if len(rows) <= most else rows[np.linspace(0, len(rows) - 1, most).astype(np.int64)]
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_passages: int = 256) -> AttentionModel | float:
     """Learn from at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a NULL in
     either are ignored. Where only one label occurs, or none, the result is that
     label's smoothed share instead of a model. Features are made on the
-    executors; only those of the chosen documents come to the driver.
+    executors; only those of the chosen documents come to the driver, for at
+    most ``max_passages`` passages spread evenly over a longer text.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: passage_features(text).tobytes())
+        return texts.map(lambda text: _spread(passage_features(text), max_passages).tobytes())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", features("text").alias("passages")).collect()
     rows.sort(key=lambda row: (row.doc_id, bytes(row.passages)))

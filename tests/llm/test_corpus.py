@@ -129,15 +129,41 @@ def test_repeated_passages(docs, empty):
 
 def test_benchmark_items_are_found_whatever_case_and_marks(spark, docs, empty):
     whole = dict(texts())
-    items = [(1, whole[13].upper()), (2, " ".join(whole[16].split()[:20])), (3, "never seen in any of the texts at all"), (4, None), (5, "too short"), (None, "")]
+    items = [(1, whole[13].upper()), (2, " ".join(whole[16].split()[:20])), (3, "never seen in any of the texts at all"), (4, None), (5, " ".join(whole[16].split()[5:8])), (6, "never seen"), (None, "")]
     table = spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs, table).collect()}
-    assert got == {(13, 1), (16, 2)}
+    assert got == {(13, 1), (16, 2), (16, 5)}
     assert decontamination.drop_contaminated(docs, table).count() == docs.count() - 2
     assert decontamination.find_benchmark_items(empty, table).count() == 0
     assert decontamination.find_benchmark_items(docs, table.limit(0)).count() == 0
 
 
+def test_contained_shares_match_a_full_comparison(spark):
+    random = np.random.default_rng(8)
+    items = [(i, [f"w{w}" for w in random.integers(0, 300, n)]) for i, n in enumerate([1, 3, 4, 5, 6, 9, 9, 14, 24, 60, 60])]
+    docs = [(-1, ["w1", "w2"]), (-2, [])]
+    for doc in range(120):  # each holds a part of some items, with a word changed here and there
+        words = []
+        for i in random.integers(0, len(items), 3):
+            part = items[i][1][: random.integers(1, 70)]
+            words += [w if random.random() > 0.03 else "changed" for w in part] + [f"w{w}" for w in random.integers(300, 900, 5)]
+        docs.append((doc, words))
+
+    def runs(words, n):
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    expected = {}
+    for item, words in items:
+        n = min(5, len(words))
+        for doc, text in docs:
+            share = len(runs(words, n) & runs(text, n)) / len(runs(words, n))
+            if share >= 0.8:
+                expected[doc, item] = share
+    tables = [spark.createDataFrame([(i, " ".join(words)) for i, words in rows], f"{key} bigint, text string") for rows, key in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id): r.containment for r in decontamination.find_benchmark_items(*tables).collect()}
+    assert got == pytest.approx(expected) and any(share < 1 for share in got.values())
+
+
 def test_fingerprints_estimate_and_merge(spark):
     pairs = [("a b c d e f g h", "a b c d e f g x"), ("", ""), (None, "a b"), ("a b", "A  b")]
     rows = spark.createDataFrame(pairs, "a string, b string").select(fingerprints.sketch(F.col("a")).alias("a"), fingerprints.sketch(F.col("b")).alias("b"))
@@ -188,7 +214,8 @@ def test_personal_data_and_revealing_terms(spark):
     assert {(10, "term", "zorblax"), (0, "email", "a.b@mail.example.com"), (11, "ip", "10.0.0.1")} <= found
     assert {(11, "phone", "+1 (375) 555-0101"), (11, "card", "4111 1111 1111 1111")} <= found
     assert not any(doc >= 12 or "999" in value for doc, _, value in found)
-    clean = {r.doc_id: r.text for r in personal_data.sanitise(table, spans).collect()}
+    assert personal_data.find_personal_data(table.limit(0)).count() == 0
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table.withColumn("_spans", F.lit(1)), spans).collect()}
     assert clean[10] == " was here" and clean[11] == "ip [IP] and 999.1.1.1 call [PHONE] card [CARD]" and clean[12] is None
 
 
