@@ -24,6 +24,8 @@ EXP = ["experiment_id"]
 # Minimum detectable absolute lift, test level and power of the sample-size plan.
 MDE, ALPHA, POWER = 0.05, 0.05, 0.80
 HISTOGRAM_BINS = 30
+# Lift for which the daily monitor is most sensitive.
+MONITORED_LIFT = 0.05
 
 
 def units(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -365,3 +367,41 @@ SELECT e.experiment_id, r.rows, count(*) AS exposures, r.rows - count(*) AS rese
 FROM e JOIN r USING (experiment_id) LEFT JOIN b USING (experiment_id)
 GROUP BY e.experiment_id, r.rows
 """
+
+
+def daily_evidence(days: DataFrame, lift: float = MONITORED_LIFT, alpha: float = ALPHA) -> DataFrame:
+    """Per experiment and day: the lift so far and a p-value that stays valid however often one looks.
+
+    ``days`` has ``experiment_id, day, users_a, conversions_a, users_b,
+    conversions_b``, counted per day. The evidence is the likelihood ratio of
+    lifts spread normally around zero, with deviation ``lift``, against no lift.
+    It is kept as a logarithm, because it soon leaves the range of a double. The
+    p-value is its smallest inverse so far.
+    """
+    so_far = Window.partitionBy("experiment_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = ["users_a", "conversions_a", "users_b", "conversions_b"]
+    total = days.select("experiment_id", "day", *(F.sum(c).over(so_far).alias(c) for c in counts))
+    users_a, conversions_a, users_b, conversions_b = (F.col(c).cast("double") for c in counts)
+    both = (conversions_a + conversions_b) / (users_a + users_b)
+    total = total.select(
+        "*", (F.try_divide(conversions_b, users_b) - F.try_divide(conversions_a, users_a)).alias("abs_lift"),
+        (both * (1 - both) * (F.try_divide(F.lit(1.0), users_a) + F.try_divide(F.lit(1.0), users_b))).alias("v"),
+    )
+    v, prior = F.col("v"), lift * lift
+    evidence = F.log(v / (v + prior)) / 2 + prior * F.col("abs_lift") * F.col("abs_lift") / (2 * v * (v + prior))
+    best = F.greatest(F.max(F.when(v > 0, evidence).otherwise(0.0)).over(so_far), F.lit(0.0))
+    p_value = F.exp(-F.col("best"))
+    return total.withColumn("best", best).withColumn("p_value", F.when(p_value < 1e-300, 0.0).otherwise(p_value)).select(
+        "experiment_id", "day", "users_a", "users_b", "abs_lift", "p_value", (F.col("p_value") < alpha).alias("can_stop")
+    )
+
+
+def experiment_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's conversion lift day by day, and from when on it could have been stopped."""
+    known = units(spark, data_dir, keep=["logged_at"]).where(F.col("converted").isNotNull())
+    arms = {"a": X.CONTROL, "b": X.TREATMENT}
+    days = known.groupBy("experiment_id", F.to_date("logged_at").alias("day")).agg(*(
+        F.count_if((F.col("arm") == arm) & condition).alias(f"{name}_{letter}")
+        for letter, arm in arms.items() for name, condition in (("users", F.lit(True)), ("conversions", F.col("converted") == 1))
+    ))
+    return daily_evidence(days)

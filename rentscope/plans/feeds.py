@@ -102,3 +102,28 @@ def latest_periods_of(observations: DataFrame, n: int = LATEST_PERIODS_N) -> Dat
 def latest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest twenty periods of each rent series from the latest usable fetch."""
     return latest_periods_of(rent_feed.cube_observations(read_table(spark, data_dir, "rent_responses")))
+
+
+def revisions(points: DataFrame) -> DataFrame:
+    """Every value a series ever gave for a period, with the time in which it was the current one.
+
+    Of the points of one fetch, the last of the latest request counts. Responses
+    that repeat the current value add no row. The history of one period is as
+    long as the number of its fetches.
+    """
+    period = ["coordinate", "ref_period"]
+    fetched = points.where(F.col("ref_period").isNotNull()).groupBy(*period, "fetched_at").agg(
+        F.max(F.struct("request_id", "position", "value"))["value"].alias("value")
+    )
+    in_order = Window.partitionBy(*period).orderBy("fetched_at")
+    numbered = fetched.select("*", F.row_number().over(in_order).alias("fetch"), F.lag("value").over(in_order).alias("previous"))
+    changed = numbered.where((F.col("fetch") == 1) | ~F.col("value").eqNullSafe(F.col("previous")))
+    return changed.select(
+        *period, F.row_number().over(in_order).alias("revision"), "value",
+        F.col("fetched_at").alias("known_from"), F.lead("fetched_at").over(in_order).alias("known_to"),
+    )
+
+
+def rent_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All values of every rent series and period, so that past analyses can be reproduced."""
+    return revisions(rent_feed.data_points(read_table(spark, data_dir, "rent_responses")))

@@ -88,33 +88,34 @@ def producing(parsed: DataFrame) -> F.Column:
     return F.coalesce(F.size(F.col("points")) > 0, F.lit(False))
 
 
-def cube_observations(responses: DataFrame) -> DataFrame:
+def data_points(responses: DataFrame) -> DataFrame:
     """One row per data point of every usable response (refetches included).
 
-    Columns: request_id, coordinate, geo_id, unit_id, fetched_at, ref_period
-    (date), year, month (always 1), value, symbol_code.
+    Columns: request_id, coordinate, geo_id, unit_id, fetched_at, position (of
+    the point in its body), ref_period (date), value, symbol_code.
     """
     parsed = parse_responses(
         responses.select("request_id", "coordinate", "geo_id", "unit_id", "fetched_at", "http_status", "body")
     )
-    pts = parsed.where(producing(parsed)).select(
-        "request_id", "coordinate", "geo_id", "unit_id", "fetched_at", F.explode("points").alias("p")
+    points = parsed.where(producing(parsed)).select(
+        "request_id", "coordinate", "geo_id", "unit_id", "fetched_at", F.posexplode("points").alias("position", "p")
     )
-    ref = F.try_to_date(F.col("p.refPer"), "yyyy-MM-dd")
-    return pts.select(
-        "request_id",
-        "coordinate",
-        "geo_id",
-        "unit_id",
-        "fetched_at",
-        ref.alias("ref_period"),
-        F.year(ref).alias("year"),
-        F.lit(1).alias("month"),
+    return points.select(
+        "request_id", "coordinate", "geo_id", "unit_id", "fetched_at", "position",
+        F.try_to_date(F.col("p.refPer"), "yyyy-MM-dd").alias("ref_period"),
         F.col("p.value").alias("value"),
         F.col("p.symbolCode").alias("symbol_code"),
     )
 
 
+def cube_observations(responses: DataFrame) -> DataFrame:
+    """The data points of every usable response with their year and month (always 1)."""
+    return data_points(responses).select(
+        "request_id", "coordinate", "geo_id", "unit_id", "fetched_at", "ref_period",
+        F.year("ref_period").alias("year"), F.lit(1).alias("month"), "value", "symbol_code",
+    )
+
+
 def with_places(observations: DataFrame, geographies: DataFrame) -> DataFrame:
     """Left-join place attributes by ``geo_id`` (NULL when no place matches).
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 import small_tables
 
-from rentscope.plans import did, experiments, feeds, places, rent_star, survey
+from rentscope.plans import did, experiments, feeds, places, policy_controls, rent_star, survey
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,13 @@ EXPECTED = {
     feeds.cube_coordinate_grid: [
         (place, unit, f"{place}.3.{unit}.0.0.0.0.0.0.0", int(unit == 3), unit == 3) for place in (1, 2) for unit in (1, 2, 3, 4)
     ],
+    feeds.rent_revision_history: [
+        (f"{place}.3.3.0.0.0.0.0.0.0", DAY(year, 1, 1), 1, rent, dt.datetime(2025, 2, 1), None)
+        for place, rents in small_tables.RENTS.items() for year, rent in rents.items()
+    ],
+    policy_controls.policy_spillover: [(300, 1, 5.0, None)],
+    policy_controls.policy_counterfactual: [("WV", TWO, 2017, 1000.0, None), ("WV", TWO, 2019, 1100.0, None)],
+    policy_controls.matched_control_cities: [],
     survey.survey_duplicate_rows: [(8, 7, 1)],
     survey.rent_box_stats: [(TWO, 6, 750.0, 950.0, 1000.0, 250.0, 700.0, 1200.0, 0), ("Bachelor", 1, 500.0, 500.0, 500.0, 0.0, 500.0, 500.0, 0)],
     survey.city_monthly_series: [
