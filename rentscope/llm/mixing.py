@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from rentscope.session import read_table
 
 BLOCK_CHARS = 100_000
+#: Blocks that a plan may have, about 8 MB; a larger corpus gets longer blocks instead of more.
+MAX_BLOCKS = 1_000_000
 
 
 def fair_pattern(blocks: dict[str, int], weights: dict[str, float] | None = None) -> np.ndarray:
@@ -83,7 +85,7 @@ def smoothed_weights(sizes: dict[str, int], exponent: float = 0.7) -> dict[str,
 
 
 def schedule_documents(
-    docs: DataFrame, columns: list[str], weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS
+    docs: DataFrame, columns: list[str], weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS, max_blocks: int = MAX_BLOCKS
 ) -> DataFrame:
     """Give every document a place in a mix of its sources.
 
@@ -95,9 +97,11 @@ def schedule_documents(
     or negative length counts as empty.
 
     Each source is shuffled by a hash of the id and cut into blocks of
-    ``block_chars``. Running lengths are summed in many buckets per source, so a
-    source that holds most rows is no bottleneck; only the total length of each
-    source comes to the driver, which plans one number per block.
+    ``block_chars``, or of one part in ``max_blocks`` of the corpus if that is
+    longer. Running lengths are summed in many buckets per source, so a source
+    that holds most rows is no bottleneck; only the total length of each source
+    comes to the driver, which plans one number per block. The plan therefore
+    does not grow with the corpus beyond ``max_blocks`` and one block per source.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -109,6 +113,7 @@ def schedule_documents(
     ).withColumn("bucket", F.pmod(F.col("shuffled"), F.lit(buckets)))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("total"))
     sizes = {source: total for source, total in sums.groupBy("source").agg(F.sum("total")).collect()}
+    block_chars = max(block_chars, -(-sum(sizes.values()) // max_blocks))
     phases = plan_phases({s: -(-size // block_chars) for s, size in sizes.items()}, weights or smoothed_weights(sizes))
 
     @F.pandas_udf("bigint")

@@ -131,6 +131,19 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json)
 
 
+def token_count(text: str | Column, tokenizer_path: str) -> Column:
+    """How many ids a text has in token files, with its end id; a NULL text counts as empty."""
+    tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(tokenizer_json)
+        parts = (texts.slice(start, 512).fill_null("") for start in range(0, len(texts), 512))
+        return pa.array([len(ids) + 1 for part in parts for ids in encoder.encode(part)], pa.int64())
+
+    return count(text)
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,

@@ -188,6 +188,22 @@ def test_mix_keeps_every_document_and_slot(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("max_blocks", [10**6, 40])
+def test_every_document_stands_in_its_block(docs, max_blocks):
+    """The places and slots worked out in plain Python; a small plan has longer blocks."""
+    rows = mixing.schedule_documents(docs, ["doc_id"], {"a": 2, "b": 1, "": 1}, 100, max_blocks).orderBy("slot", "place").collect()
+    lengths = {row.doc_id: (row.source or "", row.n_chars + 1) for row in docs.collect()}
+    assert sorted(row.row.doc_id for row in rows) == sorted(lengths)
+    size = max(100, -(-sum(n for _, n in lengths.values()) // max_blocks))
+    ends = defaultdict(int)
+    for row in sorted(rows, key=lambda row: (row.source, row.place)):
+        source, length = lengths[row.row.doc_id]
+        assert (row.source, row.place, row.block) == (source, ends[source], ends[source] // size)
+        ends[source] += length
+    phases = mixing.plan_phases({source: -(-end // size) for source, end in ends.items()}, {"a": 2, "b": 1, "": 1})
+    assert [row.slot for row in rows] == [int(mixing.slots_of(phases, row.source, np.array([row.block]))[0]) for row in rows]
+
+
 @pytest.mark.parametrize("weights", [{"a": 203.4, **{f"s{i}": 41.93 for i in range(19)}}, {"a": 1, "b": 0.0005}, {f"s{i}": 1 + i % 7 for i in range(1200)}])
 def test_mix_stays_within_a_block_of_unrounded_weights(weights):
     total = sum(weights.values())
