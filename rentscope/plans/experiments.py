@@ -8,8 +8,9 @@ aggregate; the statistics are expressions over one row per experiment.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -24,6 +25,8 @@ EXP = ["experiment_id"]
 # Minimum detectable absolute lift, test level and power of the sample-size plan.
 MDE, ALPHA, POWER = 0.05, 0.05, 0.80
 HISTOGRAM_BINS = 30
+# Rows that one task of the quality report groups.
+ROWS_PER_TASK = 1_000_000
 # Lift for which the daily monitor is most sensitive.
 MONITORED_LIFT = 0.05
 
@@ -233,36 +236,37 @@ def ab_results_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per experiment: re-sent rows, missing fields, late rows and users in both arms."""
-    raw = read_table(spark, data_dir, "ab_exposures").select(
-        "exposure_id", "experiment_id", "user_id", "arm", "converted", "time_on_page", "logged_at", "received_at"
-    )
+    """Per experiment: re-sent rows, missing fields, late rows and users in both arms.
+
+    Nearly every exposure and user is a group of its own, so each task's memory
+    follows its rows. Both shuffles therefore deal out a bounded number to each.
+    """
+    raw = read_table(spark, data_dir, "ab_exposures")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-raw.count() // ROWS_PER_TASK))
+    arm = F.col("arm")
+    defects = {
+        "null_arm": arm.isNull(),
+        "other_arm": ~arm.isin(X.CONTROL, X.TREATMENT),
+        "null_converted": F.col("converted").isNull(),
+        "missing_metric": F.col("time_on_page").isNull() | F.isnan("time_on_page"),
+        "late": F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 1 HOUR"),
+    }
+    flags = [*defects.values(), arm == X.CONTROL, arm == X.TREATMENT]
+    bits = reduce(Column.bitwiseOR, (F.when(flag, 1 << i).otherwise(0) for i, flag in enumerate(flags)))
+    arms = 0b11 << len(defects)
     # Copies are identical, so one row per exposure carries every field; the copy count rides along.
-    per_exposure = raw.groupBy("exposure_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ["experiment_id", "user_id", "arm", "converted", "time_on_page", "logged_at", "received_at"]],
-    )
-    late = F.col("received_at") > F.col("logged_at") + F.expr("INTERVAL 1 HOUR")
-    report = per_exposure.groupBy("experiment_id").agg(
-        F.sum("copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("exposures"),
-        F.count_if(F.col("arm").isNull()).alias("null_arm"),
-        F.count_if(F.col("arm").isNotNull() & ~F.col("arm").isin("A", "B")).alias("other_arm"),
-        F.count_if(F.col("converted").isNull()).alias("null_converted"),
-        F.count_if(F.col("time_on_page").isNull() | F.isnan("time_on_page")).alias("missing_metric"),
-        F.count_if(late).alias("late"),
+    per_exposure = raw.select("exposure_id", "experiment_id", "user_id", bits.alias("bits")).repartition(tasks, "exposure_id").groupBy("exposure_id").agg(
+        F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ["experiment_id", "user_id", "bits"])
     )
-    both = (
-        per_exposure.where(F.col("arm").isin("A", "B"))
-        .groupBy("experiment_id", "user_id")
-        .agg(F.count_distinct("arm").alias("arms"))
-        .groupBy("experiment_id")
-        .agg(F.count_if(F.col("arms") == 2).alias("users_in_both_arms"))
+    per_user = per_exposure.repartition(tasks, "experiment_id", "user_id").groupBy("experiment_id", "user_id").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("exposures"),
+        *(F.count_if(F.col("bits").bitwiseAND(1 << i) > 0).alias(name) for i, name in enumerate(defects)),
+        F.bit_or(F.col("bits").bitwiseAND(arms)).alias("arms"),
     )
-    return report.join(both, "experiment_id", "left").select(
-        "experiment_id", "rows", "exposures", (F.col("rows") - F.col("exposures")).alias("resent_rows"),
-        "null_arm", "other_arm", "null_converted", "missing_metric", "late",
-        F.coalesce("users_in_both_arms", F.lit(0)).cast("bigint").alias("users_in_both_arms"),
+    in_both = (F.col("arms") == arms) & F.col("experiment_id").isNotNull()
+    return per_user.groupBy("experiment_id").agg(
+        *(F.sum(c).alias(c) for c in ["rows", "exposures"]), (F.sum("rows") - F.sum("exposures")).alias("resent_rows"),
+        *(F.sum(c).alias(c) for c in defects), F.count_if(in_both).alias("users_in_both_arms"),
     )
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import experiments as X
+from rentscope.plans import experiments
 
 
 def _units(spark, groups):
@@ -109,3 +110,17 @@ def test_units_deduplicate_and_filter_arms(spark):
     u = X.exposure_units(df).orderBy("exposure_id").collect()
     assert [r.exposure_id for r in u] == [1, 4]
     assert u[1].time_on_page is None
+
+
+def test_quality_report_groups_a_bounded_number_of_rows_per_task(spark, tmp_path, monkeypatch):
+    """Exposures 0 and 1 were sent twice, and user 0 saw both arms."""
+    exposures = spark.range(200).selectExpr(
+        "id DIV 2 + 98 * int(id > 3) AS exposure_id", "'e1' AS experiment_id", "id DIV 4 AS user_id", "if(id DIV 2 % 2 = 0 OR id > 3, 'A', 'B') AS arm",
+        "int(null) AS converted", "1.0D AS time_on_page", "timestamp'2024-01-01' AS logged_at", "timestamp'2024-01-02' AS received_at",
+    ).where("id < 4 OR id % 2 = 0")
+    exposures.write.parquet(f"{tmp_path}/ab_exposures.parquet")
+    monkeypatch.setattr(experiments, "ROWS_PER_TASK", 1, raising=False)
+    report = experiments.exposure_quality_report(spark, str(tmp_path))
+    assert [tuple(row) for row in report.collect()] == [("e1", 102, 100, 2, 0, 0, 100, 0, 100, 1)]
+    plan = report._jdf.queryExecution().toString()
+    assert "exposure_id" in plan and plan.count(", 102, REPARTITION_BY_NUM") + plan.count(", 102), REPARTITION_BY_NUM") >= 2
