@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -20,22 +21,26 @@ from rentscope.llm.tables import scratch_path, small_batches
 from rentscope.session import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces after which a worker starts to forget those it has not met since the last time.
-CACHED_PIECES = 400_000
-#: Marks that often follow a word; those after a letter never share an id with it.
-CLOSING_MARKS = ".,;:!?)\"'"
+#: Pieces above which a worker forgets those that it has not met for the longest time.
+CACHED_PIECES = 500_000
+#: The same for the memory that the pieces take.
+CACHED_BYTES = 64 << 20
+#: Texts that are encoded at a time.
+BATCH_ROWS = 1024
+#: A piece that was cut where the tokenizer starts a word.
+WORD_START = re.compile(r"[ \n]?\S")
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of its words.
 
     Such a tokenizer always starts a new word at a space or line feed that a
-    visible character follows, and at a mark after a letter, so the ids of a text
-    are those of its pieces, cut there, one after the other. Each distinct piece
-    of a batch is looked up once, without its closing marks if it is new. New
-    pieces go through the tokenizer together; each id stands for a known number of
-    bytes, which tells where a piece's ids end. A text with other uses of the
-    space, or with a special token, is encoded as a whole.
+    visible character follows, so the ids of a text are those of its pieces, cut
+    there, one after the other. Each distinct piece of a batch is looked up once.
+    New pieces go through the tokenizer together; each id stands for a known
+    number of bytes, which tells where a piece's ids end. A text with other uses
+    of the space, or with a special token, is encoded as a whole. The pieces and
+    their ids are kept in Arrow arrays, a tenth of the size of Python objects.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,81 +50,79 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.id_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a vocabulary entry has one character per byte
-        #: The ids of each piece as bytes, or None if its text has to be encoded as a whole.
-        self.recent: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        # The first piece of a text that starts with a space or line feed, or is empty, has no ids. It always stays.
+        self.pieces = pa.array([" "], pa.string())
+        self.ids = pa.array([[]], pa.list_(pa.int32()))
+        #: Whether texts with this piece have to be encoded as a whole.
+        self.unknown = np.array([False])
+        #: The number of the last batch that had this piece.
+        self.last_met = np.array([0])
+        self.batches = 0
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; there must be one text at least, and no NULL."""
         cut = pc.split_pattern(pc.replace_substring_regex(texts, r"\n(\S)", " \n\\1"), " ")
         first = np.asarray(cut.offsets)[:-1]
         words = cut.values.dictionary_encode()
-        pieces = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         place = np.array(words.indices)
-        place[first] = len(pieces) + np.arange(len(first))
-        pieces += [" " + piece for piece in cut.values.take(pa.array(first)).to_pylist()]  # no other piece holds a space, so this marks a text's first one
-        self._learn([piece for piece in pieces if piece not in self.recent])
-        ids = [self.recent[piece] for piece in pieces]
-        if len(self.recent) > CACHED_PIECES:
-            self.recent, self.older = {}, self.recent
-
-        unknown = np.array([some is None for some in ids])
-        ids = [some or b"" for some in ids]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        by_piece = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        joined = np.asarray(by_piece.take(pa.array(place)).flatten())
-        out = np.split(joined, np.cumsum(np.add.reduceat(sizes[place], first))[:-1])
-        for i in np.flatnonzero(np.logical_or.reduceat(unknown[place], first)).tolist():
+        place[first] = len(words.dictionary) + np.arange(len(first))
+        starts = [" " + piece for piece in cut.values.take(pa.array(first)).to_pylist()]  # no other piece holds a space, so this marks a text's first one
+        place = self._find(pa.concat_arrays([words.dictionary.cast(pa.string()), pa.array(starts, pa.string())]))[place]
+
+        joined = np.asarray(self.ids.take(pa.array(place)).flatten())
+        sizes = np.diff(np.asarray(self.ids.offsets))[place]
+        out = np.split(joined, np.cumsum(np.add.reduceat(sizes, first))[:-1])
+        for i in np.flatnonzero(np.logical_or.reduceat(self.unknown[place], first)).tolist():
             out[i] = self._whole(texts[i].as_py())
         return out
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Add pieces to the recent ones."""
-        known = self.recent
-        marked, plain = [], []
-        for piece in self._not_older(pieces):
-            word = piece.rstrip(CLOSING_MARKS)
-            if len(word) < len(piece) and "a" <= word[-1:] <= "z":
-                marked.append((piece, word, " " + piece[len(word) :]))
-            else:
-                plain.append(piece)
-        plain += self._not_older([part for _, *parts in marked for part in parts if part not in known])
-        known.update(dict.fromkeys(plain))
-        new = [piece for piece in dict.fromkeys(plain) if self._stands_alone(piece)]
-        for start in range(0, len(new), 512):
-            some = new[start : start + 512]
-            known.update(zip(some, self._apart(some)))
-        known[" "] = b""  # the first piece of a text that starts with a space or line feed, or is empty
-        for piece, word, marks in marked:
-            known[piece] = None if known[word] is None else known[word] + known[marks]
-
-    def _not_older(self, pieces: list[str]) -> list[str]:
-        """Pieces whose ids were not known before either; those of the others become recent again."""
-        new = []
-        for piece in dict.fromkeys(pieces):
-            ids = self.older.get(piece)
-            if ids is None:
-                new.append(piece)
-            else:
-                self.recent[piece] = ids
-        return new
-
-    def _stands_alone(self, piece: str) -> bool:
-        """Whether a piece was cut where the tokenizer starts a word, and holds no special token."""
-        visible = piece[piece[:1] in (" ", "\n") :][:1]
-        return bool(visible) and not visible.isspace() and not self.special.search(piece)
-
-    def _apart(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece, as bytes."""
+    def _find(self, pieces: pa.Array) -> np.ndarray:
+        """Where each piece is kept; new ones are added."""
+        if len(self.pieces) > CACHED_PIECES or self.pieces.nbytes + self.ids.nbytes > CACHED_BYTES:
+            self._forget()
+        place = np.array(pc.index_in(pieces, value_set=self.pieces).fill_null(-1))
+        missing = place < 0
+        if missing.any():
+            asked = pieces.filter(pa.array(missing))
+            new = asked.unique()
+            place[missing] = len(self.pieces) + np.asarray(pc.index_in(asked, value_set=new))
+            self._learn(new)
+        self.batches += 1
+        self.last_met[place] = self.batches
+        return place
+
+    def _forget(self) -> None:
+        """Keep the half of the pieces that were met last."""
+        keep = np.sort(np.append(0, 1 + np.argsort(-self.last_met[1:], kind="stable")[: len(self.pieces) // 2]))
+        self.pieces, self.ids = self.pieces.take(pa.array(keep)), self.ids.take(pa.array(keep))
+        self.unknown, self.last_met = self.unknown[keep], self.last_met[keep]
+
+    def _learn(self, new: pa.Array) -> None:
+        """Add pieces that are not kept yet."""
+        pieces = new.to_numpy(zero_copy_only=False).tolist()
+        alone = np.fromiter((match is not None for match in map(WORD_START.match, pieces)), bool, len(pieces))
+        if self.special.search("\n".join(pieces)):
+            alone &= [not self.special.search(piece) for piece in pieces]
+        words = list(compress(pieces, alone.tolist()))
+        parts = [self._apart(words[start : start + 4096]) for start in range(0, len(words), 4096)]
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[alone] = np.concatenate([some for _, some in parts]) if parts else 0
+        values = np.concatenate([ids for ids, _ in parts]) if parts else np.zeros(0, np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values))
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, ids])
+        self.unknown = np.append(self.unknown, ~alone)
+        self.last_met = np.append(self.last_met, np.zeros(len(pieces), np.int64))
+
+    def _apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each has."""
         # A text's first piece has no space before it; a line feed, whose id is cut off, starts its word instead.
+        is_first = np.array([piece[0] == " " for piece in pieces])
         words = ["\n" + piece[1:] if piece[0] == " " else piece if piece[0] == "\n" else " " + piece for piece in pieces]
         ids = self._whole("".join(words))
         ends = np.cumsum([len(word.encode()) for word in words])
-        starts = np.append(0, ends[:-1]) + [piece[0] == " " for piece in pieces]
         at = np.append(0, np.cumsum(self.id_bytes[ids]))
-        raw = ids.tobytes()
-        return [raw[4 * a : 4 * b] for a, b in zip(np.searchsorted(at, starts).tolist(), np.searchsorted(at, ends).tolist())]
+        start, end = np.searchsorted(at, np.append(0, ends[:-1]) + is_first), np.searchsorted(at, ends)
+        return np.delete(ids, start[is_first] - 1), end - start
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
@@ -138,7 +141,7 @@ def token_count(text: str | Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer_json)
-        parts = (texts.slice(start, 512).fill_null("") for start in range(0, len(texts), 512))
+        parts = (texts.slice(start, BATCH_ROWS).fill_null("") for start in range(0, len(texts), BATCH_ROWS))
         return pa.array([len(ids) + 1 for part in parts for ids in encoder.encode(part)], pa.int64())
 
     return count(text)
@@ -170,7 +173,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         end = np.array([end_id], np.int32)
-        for batch in small_batches(batches, 512):
+        for batch in small_batches(batches, BATCH_ROWS):
             ids = encoder.encode(batch.column(1).fill_null(""))
             counts = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
             values = np.concatenate([part for some in ids for part in (some, end)])
@@ -179,6 +182,7 @@ def write_token_files(
                 [batch.column(0), pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
                 names=["doc_id", "n_tokens", "tokens"],
             )
+        pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
     order = [F.col(key) if isinstance(key, str) else key for key in order_by]
     names = [f"order_{i}" for i in range(len(order))]

@@ -287,6 +287,19 @@ def test_pieces_are_encoded_like_whole_texts():
     assert [list(ids) for ids in encoder.encode(pa.array(odd))] == [encoding.ids for encoding in whole]
 
 
+def test_remembered_pieces_take_little_memory(monkeypatch):
+    """Texts of ever new words, built for the test, with a few that come back."""
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 3000)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    encoder = token_files.PieceEncoder(open(tokenizer, encoding="utf-8").read())
+    for batch in range(8):
+        texts = [" ".join(f"the word{batch}x{i}y{j}, and" for j in range(100)) for i in range(10)]
+        whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [list(ids) for ids in encoder.encode(pa.array(texts))] == [encoding.ids for encoding in whole]
+        assert len(encoder.pieces) < 3000 + 1100 and encoder.pieces.nbytes + encoder.ids.nbytes < 100 * len(encoder.pieces) + 1000
+    assert "the" in encoder.pieces.to_pylist()
+
+
 def test_parts_are_ordered_by_number(spark):
     names = [f"part-{number:05d}-a.parquet" for number in (0, 2, 99_999, 100_000, 1_000_000)]
     files = spark.createDataFrame([(name,) for name in reversed(names)], "name string")
