@@ -114,6 +114,19 @@ def test_repeated_lines(docs, empty):
     assert line_dedup.repeated_line_bitmaps(empty).count() == 0
 
 
+def test_texts_stay_in_place_while_few_lines_are_common(spark, docs, empty):
+    odd = spark.createDataFrame([(None, "The very same footer line that stands on every single page\nend"), (2**62, None)], "doc_id bigint, text string")
+    docs = docs.select("doc_id", "text").union(odd)
+    bitmaps = docs.join(line_dedup.repeated_line_bitmaps(docs), "doc_id", "left")
+    rest, n_lines = line_dedup.kept_lines("text", "keep"), F.size(line_dedup.split_lines(F.col("text")))
+    expected = sorted(repr(tuple(row)) for row in bitmaps.select("doc_id", rest, n_lines, F.coalesce("n_dropped", F.lit(0))).collect())
+    for table_lines, is_joined in (line_dedup.TABLE_LINES, False), (0, True):
+        kept = line_dedup.drop_repeated_lines(docs, table_lines=table_lines)
+        assert ("Join" in kept._jdf.queryExecution().optimizedPlan().toString()) == is_joined
+        assert sorted(repr(tuple(row)) for row in kept.collect()) == expected
+    assert line_dedup.drop_repeated_lines(empty).count() == 0
+
+
 def test_repeated_passages(docs, empty):
     seen, expected = set(), {}
     for i, text in texts():
